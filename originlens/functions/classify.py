@@ -34,8 +34,9 @@ BAND_LABELS = (LOWEST_BAND,) + tuple(label for _, label in reversed(INCOME_BANDS
 
 # A stated income is read as a number only when, after commas become dots and
 # spaces are trimmed, it has this shape: a plain decimal with an optional
-# exponent, or inf/infinity, with an optional sign.
-NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$"
+# exponent, or inf/infinity, with an optional sign. ``\z`` anchors at the very
+# end, so a trailing line break does not pass.
+NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\z"
 
 
 def _col(c: Column | str) -> Column:
