@@ -348,6 +348,22 @@ def refusal_group_by_profile(daily: DataFrame) -> DataFrame:
     return refusal_mix(daily, by=["classe_profissional", "faixa_renda"])
 
 
+def dense_top_k(df: DataFrame, by: Sequence[str], value: str, k: int, key: str, spread: int = 64) -> DataFrame:
+    """Rows whose ``value`` is among the ``k`` largest distinct values of their ``by`` group.
+
+    ``posicao`` is the dense rank (descending) within the group. The rank runs
+    in two rounds so that no single task holds a whole group: first inside
+    ``spread`` hash slices of ``key`` per group, keeping local dense ranks up
+    to ``k`` (a row in the group's top ``k`` values is in its slice's top ``k``
+    too), then over those candidates only.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(spread)))
+    local = F.dense_rank().over(Window.partitionBy(*by, "_slice").orderBy(F.desc(value)))
+    candidates = sliced.withColumn("_local", local).where(F.col("_local") <= k).drop("_slice", "_local")
+    rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
+    return candidates.withColumn("posicao", rank).where(F.col("posicao") <= k)
+
+
 def refusal_ranking(daily: DataFrame, k: int = 10, by: Sequence[str] = ("id_agente_originador",)) -> DataFrame:
     """Top-k raw refusal reasons per ``by`` by refused weight, keeping ties (dense rank)."""
     by = list(by)
@@ -357,8 +373,7 @@ def refusal_ranking(daily: DataFrame, k: int = 10, by: Sequence[str] = ("id_agen
         .groupBy(*by, "descricao_motivo_recusa")
         .agg(wsum().alias("recusas"))
     )
-    rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc("recusas")))
-    return agg.withColumn("posicao", rank).where(F.col("posicao") <= k)
+    return dense_top_k(agg, by, "recusas", k, key="descricao_motivo_recusa")
 
 
 # --- socio-economic profile -------------------------------------------------------------
@@ -460,8 +475,7 @@ def store_month_topk(daily: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(month_start("data_emissao").alias("mes"), "id_lojista")
         .agg(wsum().alias("aprovadas"))
     )
-    rank = F.dense_rank().over(Window.partitionBy("mes").orderBy(F.desc("aprovadas")))
-    return agg.withColumn("posicao", rank).where(F.col("posicao") <= k)
+    return dense_top_k(agg, ["mes"], "aprovadas", k, key="id_lojista")
 
 
 # Score profiles from best to worst; other texts follow in byte order, NULL last.

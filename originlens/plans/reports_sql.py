@@ -10,39 +10,53 @@ The history runs from 2023-01-01 to 2024-12-31 as in ``reports``.
 from __future__ import annotations
 
 # Proposals the load takes in: allowed partners, issue date in the history.
-PARTNER_PERIOD_FILTER_SQL = """
+def _filtered(proposals: str) -> str:
+    return f"""
 SELECT *
-FROM proposta_credito
+FROM {proposals}
 WHERE id_agente_originador IN ('PARCEIRO_REGIAO_NORTE', 'PARCEIRO_REGIAO_SUL', 'PARCEIRO_CARTAO')
   AND data_emissao BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
 """
 
-# Filtered proposals left-joined to the four lookups and both satellites.
-ENRICHED_PROPOSAL_ROWS_SQL = f"""
+
+# Filtered proposals joined to the four lookups and the given satellite relations.
+def _enriched(proposals: str, occupations: str = "classe_profissional_cliente",
+              scores: str = "resultado_motor_credito") -> str:
+    return f"""
 SELECT p.proposta_id, p.id_lojista, p.id_agente_originador, p.data_emissao,
        strftime(p.data_emissao, '%Y%m') AS safra_referencia,
        s.codigo_status AS status_codigo, s.descricao_status, f.nome_fase_analise,
        o.classe_profissional, o.renda_informada, m.descricao_motivo_recusa,
        COALESCE(c.descricao_canal, 'Balcao') AS canal_atendimento,
        p.limite_credito_aprovado, r.perfil_score
-FROM ({PARTNER_PERIOD_FILTER_SQL}) p
+FROM ({_filtered(proposals)}) p
 LEFT JOIN status_proposta s ON p.status_id = s.id
 LEFT JOIN fase_analise_proposta f ON p.fase_atual_id = f.id
 LEFT JOIN motivo_recusa m ON p.motivo_recusa_id = m.id
 LEFT JOIN canal_atendimento c ON p.canal_id = c.id
-LEFT JOIN classe_profissional_cliente o ON p.proposta_id = o.proposta_id
-LEFT JOIN resultado_motor_credito r ON p.proposta_id = r.proposta_id
+LEFT JOIN ({occupations}) o ON p.proposta_id = o.proposta_id
+LEFT JOIN ({scores}) r ON p.proposta_id = r.proposta_id
 """
 
-# The load's distinct 13-column extract.
-STAR_EXTRACT_SQL = f"""
+
+def _star(proposals: str) -> str:
+    return f"""
 SELECT DISTINCT id_lojista, id_agente_originador, data_emissao, safra_referencia, status_codigo,
        descricao_status, nome_fase_analise, classe_profissional, renda_informada,
        descricao_motivo_recusa, canal_atendimento, limite_credito_aprovado, perfil_score
-FROM ({ENRICHED_PROPOSAL_ROWS_SQL})
+FROM ({_enriched(proposals)})
 """
 
 
+PARTNER_PERIOD_FILTER_SQL = _filtered("proposta_credito")
+
+# Filtered proposals left-joined to the four lookups and both satellites.
+ENRICHED_PROPOSAL_ROWS_SQL = _enriched("proposta_credito")
+
+# The load's distinct 13-column extract.
+STAR_EXTRACT_SQL = _star("proposta_credito")
+
+
 def _income_value(text: str) -> str:
     """SQL expression: the stated income text read as a double, 0 when unreadable."""
     t = f"trim(replace({text}, ',', '.'), ' ')"
@@ -118,24 +132,46 @@ SELECT id, descricao_motivo_recusa, {_refusal_group('descricao_motivo_recusa')}
 FROM motivo_recusa
 """
 
-# Staging rows: the distinct extract, occupation normalised, income banded.
-CLASSIFIED_EXTRACT_SQL = f"""
-SELECT id_lojista, id_agente_originador, data_emissao, safra_referencia, status_codigo,
-       descricao_status, nome_fase_analise, {_occupation_class('classe_profissional')} AS classe_profissional,
+def _classify(rows: str, keep_id: bool = False) -> str:
+    return f"""
+SELECT {'proposta_id, ' if keep_id else ''}id_lojista, id_agente_originador, data_emissao, safra_referencia,
+       status_codigo, descricao_status, nome_fase_analise,
+       {_occupation_class('classe_profissional')} AS classe_profissional,
        renda_informada, descricao_motivo_recusa, canal_atendimento, limite_credito_aprovado,
        perfil_score, {_income_band('renda_informada')} AS faixa_renda
-FROM ({STAR_EXTRACT_SQL})
+FROM ({rows})
 """
 
-# The daily count table over the whole history.
-DAILY_PROPOSAL_COUNT_SQL = f"""
+
+def _daily(staging: str) -> str:
+    return f"""
 SELECT id_lojista, id_agente_originador, data_emissao, status_codigo, descricao_status,
        classe_profissional, faixa_renda, descricao_motivo_recusa, canal_atendimento,
        limite_credito_aprovado, perfil_score, CAST(count(*) AS BIGINT) AS quantidade_propostas
-FROM ({CLASSIFIED_EXTRACT_SQL})
+FROM ({staging})
 GROUP BY ALL
 """
 
+
+# Staging rows: the distinct extract, occupation normalised, income banded.
+CLASSIFIED_EXTRACT_SQL = _classify(STAR_EXTRACT_SQL)
+
+# The daily count table over the whole history.
+DAILY_PROPOSAL_COUNT_SQL = _daily(CLASSIFIED_EXTRACT_SQL)
+
+# Staging at proposal grain: each satellite reduced to its lowest row per proposal first.
+PROPOSAL_GRAIN_STAGING_SQL = _classify(
+    _enriched(
+        "proposta_credito",
+        occupations="""SELECT proposta_id, classe_profissional, renda_informada FROM (
+            SELECT *, row_number() OVER (PARTITION BY proposta_id
+                ORDER BY classe_profissional ASC NULLS LAST, renda_informada ASC NULLS LAST) AS rn
+            FROM classe_profissional_cliente) WHERE rn = 1""",
+        scores="SELECT proposta_id, min(perfil_score) AS perfil_score FROM resultado_motor_credito GROUP BY proposta_id",
+    ),
+    keep_id=True,
+)
+
 # Daily rows with their outcome and weight, the base of the dashboard metrics.
 _WEIGHTED_DAILY = f"""
 SELECT *, {_outcome('status_codigo')} AS resultado, quantidade_propostas AS w
@@ -264,6 +300,81 @@ FROM proposta_credito p
 WHERE p.proposta_id NOT IN (SELECT proposta_id FROM latest)
 """
 
+def _performance(by: str) -> str:
+    return f"""
+SELECT {by}, CAST(sum(w) AS BIGINT) AS propostas,
+       CAST(sum(CASE WHEN resultado = 'APPROVED' THEN w ELSE 0 END) AS BIGINT) AS aprovadas,
+       sum(CASE WHEN resultado NOT IN ('ABANDONED', 'EXPIRED') THEN w ELSE 0 END) AS elegiveis,
+       CAST(COALESCE(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+                              THEN limite_credito_aprovado * w END), 0) AS DECIMAL(38, 2)) AS exposicao
+FROM (SELECT *, CAST(date_trunc('month', data_emissao) AS DATE) AS mes FROM ({_WEIGHTED_DAILY}))
+GROUP BY {by}
+"""
+
+
+def _rated(by: str, rank_partition: str, rank_order: str) -> str:
+    return f"""
+SELECT {by}, propostas, aprovadas,
+       CASE WHEN elegiveis = 0 THEN NULL ELSE aprovadas / elegiveis END AS taxa_aprovacao,
+       CASE WHEN propostas = 0 THEN NULL ELSE aprovadas / propostas END AS taxa_bruta,
+       exposicao,
+       CAST(rank() OVER ({rank_partition} ORDER BY {rank_order} DESC) AS INTEGER) AS posicao
+FROM ({_performance(by)})
+"""
+
+
+# Per sales channel, ranked by approvals.
+CHANNEL_PERFORMANCE_SQL = _rated("canal_atendimento", "", "aprovadas")
+
+# Per store, ranked by exposure over all stores.
+STORE_PERFORMANCE_SQL = _rated("id_lojista", "", "exposicao")
+
+# Per partner and month, ranked within the month by approvals.
+PARTNER_PERFORMANCE_SQL = _rated("id_agente_originador, mes", "PARTITION BY mes", "aprovadas")
+
+# Top ten stores by approvals per month, ties kept.
+STORE_MONTH_TOPK_SQL = f"""
+SELECT mes, id_lojista, aprovadas, posicao
+FROM (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY mes ORDER BY aprovadas DESC) AS INTEGER) AS posicao
+  FROM (
+    SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS mes, id_lojista, CAST(sum(w) AS BIGINT) AS aprovadas
+    FROM ({_WEIGHTED_DAILY})
+    WHERE resultado = 'APPROVED' AND id_lojista IS NOT NULL
+    GROUP BY ALL
+  )
+)
+WHERE posicao <= 10
+"""
+
+# Proposals whose occupation or score satellite holds more than one distinct row.
+SATELLITE_FANOUT_REPORT_SQL = """
+WITH occ AS (
+  SELECT proposta_id, count(*) AS total FROM classe_profissional_cliente GROUP BY proposta_id
+), occ_distinct AS (
+  SELECT proposta_id, count(*) AS n FROM (SELECT DISTINCT * FROM classe_profissional_cliente) GROUP BY proposta_id
+), sco AS (
+  SELECT proposta_id, count(*) AS total FROM resultado_motor_credito GROUP BY proposta_id
+), sco_distinct AS (
+  SELECT proposta_id, count(*) AS n FROM (SELECT DISTINCT * FROM resultado_motor_credito) GROUP BY proposta_id
+)
+SELECT p.proposta_id,
+       CAST(COALESCE(od.n, 0) AS BIGINT) AS linhas_classe,
+       CAST(COALESCE(sd.n, 0) AS BIGINT) AS linhas_score,
+       CAST(COALESCE(o.total, 0) AS BIGINT) AS linhas_total_classe,
+       CAST(COALESCE(s.total, 0) AS BIGINT) AS linhas_total_score
+FROM proposta_credito p
+LEFT JOIN occ o ON p.proposta_id = o.proposta_id
+LEFT JOIN occ_distinct od ON p.proposta_id = od.proposta_id
+LEFT JOIN sco s ON p.proposta_id = s.proposta_id
+LEFT JOIN sco_distinct sd ON p.proposta_id = sd.proposta_id
+WHERE COALESCE(od.n, 0) > 1 OR COALESCE(sd.n, 0) > 1
+"""
+
+# Daily counts over the current proposals after every landed version.
+UPSERTED_DAILY_COUNT_SQL = _daily(_classify(_star(f"({CHANGE_FEED_UPSERT_SQL})")))
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -284,4 +395,11 @@ REPORT_SQL = {
     "credit_exposure": CREDIT_EXPOSURE_SQL,
     "feed_version_dedup": FEED_VERSION_DEDUP_SQL,
     "change_feed_upsert": CHANGE_FEED_UPSERT_SQL,
+    "proposal_grain_staging": PROPOSAL_GRAIN_STAGING_SQL,
+    "channel_performance": CHANNEL_PERFORMANCE_SQL,
+    "store_performance": STORE_PERFORMANCE_SQL,
+    "partner_performance": PARTNER_PERFORMANCE_SQL,
+    "store_month_topk": STORE_MONTH_TOPK_SQL,
+    "satellite_fanout_report": SATELLITE_FANOUT_REPORT_SQL,
+    "upserted_daily_count": UPSERTED_DAILY_COUNT_SQL,
 }

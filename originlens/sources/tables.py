@@ -40,14 +40,18 @@ def table_path(base_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, table: str, enforce: bool = True) -> DataFrame:
     """Read one source table from ``base_dir`` with its declared schema.
 
-    With ``enforce`` the file footer schema is compared with the declaration
-    (metadata only, no data is scanned).
+    With ``enforce`` the table is read once with the schema its files carry
+    (one file listing, footer metadata only), checked against the declaration,
+    and narrowed to the declared columns in declared order; without it the
+    declared schema is imposed on the read directly.
     """
     declared = SOURCE_SCHEMAS[table]
     path = table_path(base_dir, table)
-    if enforce:
-        check_schema(table, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    if not enforce:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(table, df.schema, declared)
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 # Lookups are broadcast only when they hold at most this many rows; larger
