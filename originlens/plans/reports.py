@@ -318,6 +318,11 @@ def late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.late_changes(_src(spark, base_dir).versions)
 
 
+def feed_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, how long proposal versions take from source change to landing."""
+    return feed.landing_delay(_src(spark, base_dir).versions)
+
+
 def upserted_daily_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily table over the current proposals (every landed version applied)."""
     src = _src(spark, base_dir)
