@@ -13,6 +13,7 @@ column types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +75,30 @@ def failing_rows(src: Sources) -> list[tuple[str, str, str, DataFrame]]:
 def validate_sources(src: Sources, quarantine_dir: str | None = None) -> DataFrame:
     """Count failing rows per check; with ``quarantine_dir`` also write them there.
 
-    Failing rows go to ``<quarantine_dir>/<table>/<check>_<column>`` as
-    Parquet; the counts are taken from the written copies, so each check
-    scans its source once.
+    All checks of one table run as one job: their failing rows are tagged
+    with the check and column and written together to
+    ``<quarantine_dir>/<table>/verificacao=<check>/coluna=<column>`` as
+    Parquet; the counts come from one aggregate over that written copy, so
+    each check scans its source once. Checks without failing rows count 0.
     """
     spark = src.proposals.sparkSession
-    counts = []
-    for table, check, column, rows in failing_rows(src):
+    checks = failing_rows(src)
+    found: dict[tuple[str, str, str], int] = {}
+    for table in dict.fromkeys(t for t, _, _, _ in checks):
+        tagged = None
+        for t, check, column, rows in checks:
+            if t != table:
+                continue
+            part = rows.select("*", F.lit(check).alias("verificacao"), F.lit(column).alias("coluna"))
+            tagged = part if tagged is None else tagged.unionByName(part)
         if quarantine_dir is not None:
-            path = f"{quarantine_dir.rstrip('/')}/{table}/{check}_{column}"
-            rows.write.mode("overwrite").parquet(path)
-            rows = spark.read.parquet(path)
-        counts.append((table, check, column, rows.count()))
+            path = f"{quarantine_dir.rstrip('/')}/{table}"
+            tagged.write.mode("overwrite").partitionBy("verificacao", "coluna").parquet(path)
+            try:
+                tagged = spark.read.parquet(path)
+            except AnalysisException:
+                continue
+        for r in tagged.groupBy("verificacao", "coluna").count().collect():
+            found[(table, r["verificacao"], r["coluna"])] = r["count"]
+    counts = [(t, c, col, found.get((t, c, col), 0)) for t, c, col, _ in checks]
     return spark.createDataFrame(counts, CHECK_SCHEMA)
