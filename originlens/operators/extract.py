@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from originlens.functions.classify import income_band, occupation_class
@@ -94,11 +94,14 @@ def _project(df: DataFrame, keep_id: bool) -> DataFrame:
 
 def enrich_filtered(src: Sources, filtered: DataFrame, occupations: DataFrame, scores: DataFrame) -> DataFrame:
     """Join already-filtered proposals to lookups and the given satellites."""
-    joined = (
-        join_lookups(src, filtered)
-        .join(occupations.select("proposta_id", "classe_profissional", "renda_informada"), "proposta_id", "left")
-        .join(scores.select("proposta_id", "perfil_score"), "proposta_id", "left")
-    )
+    # The satellites are as large as the fact table: join them by key with a
+    # sort-merge join (one shuffle on proposta_id shared by both joins, spills
+    # under memory pressure) instead of letting a small test size pick a
+    # broadcast. They are joined before the lookups, so the shuffle carries
+    # the proposals' narrow id columns rather than the lookup texts.
+    occ = occupations.select("proposta_id", "classe_profissional", "renda_informada").hint("merge")
+    sco = scores.select("proposta_id", "perfil_score").hint("merge")
+    joined = join_lookups(src, filtered.join(occ, "proposta_id", "left").join(sco, "proposta_id", "left"))
     return _project(joined, keep_id=True)
 
 
@@ -126,7 +129,14 @@ def star_extract(
     Proposals alike in all 13 columns merge into one row, while a proposal
     with several satellite rows gives several rows.
     """
-    return enrich(src, periods, partners).drop("proposta_id").distinct()
+    filtered = filter_proposals(src.proposals, periods, partners)
+    # Only distinct satellite values per proposal can reach distinct extract
+    # rows, so each satellite is reduced first: the partial aggregation
+    # collapses repeated rows before any shuffle, and a proposal with very
+    # many satellite rows no longer multiplies them in one join task.
+    occ = src.occupations.select("proposta_id", "classe_profissional", "renda_informada").distinct()
+    sco = src.scores.select("proposta_id", "perfil_score").distinct()
+    return enrich_filtered(src, filtered, occ, sco).drop("proposta_id").distinct()
 
 
 def classify(extract: DataFrame) -> DataFrame:
@@ -152,16 +162,19 @@ def classified_extract(
 
 
 def first_occupation(occupations: DataFrame) -> DataFrame:
-    """One occupation row per proposal: the lowest (occupation, income), NULLs last."""
-    w = Window.partitionBy("proposta_id").orderBy(
-        F.col("classe_profissional").asc_nulls_last(), F.col("renda_informada").asc_nulls_last()
-    )
-    return (
-        occupations.select("proposta_id", "classe_profissional", "renda_informada")
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+    """One occupation row per proposal: the lowest (occupation, income), NULLs last.
+
+    A minimum over an ordering struct, so partial aggregation reduces each
+    proposal's rows before the shuffle, however many rows one proposal has.
+    """
+    key = F.struct(
+        F.col("classe_profissional").isNull().alias("_no_class"),
+        F.col("classe_profissional").alias("classe_profissional"),
+        F.col("renda_informada").isNull().alias("_no_income"),
+        F.col("renda_informada").alias("renda_informada"),
     )
+    lowest = occupations.groupBy("proposta_id").agg(F.min(key).alias("_k"))
+    return lowest.select("proposta_id", "_k.classe_profissional", "_k.renda_informada")
 
 
 def first_score(scores: DataFrame) -> DataFrame:

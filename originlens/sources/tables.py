@@ -70,6 +70,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
     return df
 
 
+def bounded_counts(tables: dict[str, DataFrame], max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> dict[str, int]:
+    """Row counts of several tables, each capped at ``max_rows + 1``, in one job."""
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["t"]: r["n"] for r in union.collect()}
+
+
+# The small lookup tables of the extract.
+LOOKUPS = ("statuses", "phases", "reasons", "channels")
+
+
 @dataclass
 class Sources:
     """The origination source tables as DataFrames.
@@ -90,7 +106,15 @@ class Sources:
     _small: dict = field(default_factory=dict, repr=False)
 
     def lookup(self, name: str) -> DataFrame:
-        """A lookup DataFrame, broadcast when its size check passes (memoised)."""
+        """A lookup DataFrame, broadcast when its size check passes (memoised).
+
+        The first call checks the sizes of all four lookups in one job.
+        """
+        if not self._small:
+            sizes = bounded_counts({n: getattr(self, n) for n in LOOKUPS})
+            for n in LOOKUPS:
+                df = getattr(self, n)
+                self._small[n] = F.broadcast(df) if sizes[n] <= LOOKUP_BROADCAST_MAX_ROWS else df
         if name not in self._small:
             self._small[name] = bounded_broadcast(getattr(self, name))
         return self._small[name]
