@@ -375,6 +375,67 @@ WHERE COALESCE(od.n, 0) > 1 OR COALESCE(sd.n, 0) > 1
 UPSERTED_DAILY_COUNT_SQL = _daily(_classify(_star(f"({CHANGE_FEED_UPSERT_SQL})")))
 
 
+# Proposals with versions, by snapshot outcome and current outcome.
+STATUS_TRANSITIONS_SQL = f"""
+WITH versioned AS (SELECT DISTINCT proposta_id FROM proposta_credito_alteracao),
+current AS ({CHANGE_FEED_UPSERT_SQL})
+SELECT CASE WHEN p.proposta_id IS NULL THEN NULL ELSE {_outcome('so.codigo_status')} END AS resultado_anterior,
+       {_outcome('sc.codigo_status')} AS resultado_atual,
+       CAST(count(*) AS BIGINT) AS propostas
+FROM versioned v
+JOIN current c ON c.proposta_id = v.proposta_id
+LEFT JOIN proposta_credito p ON p.proposta_id = v.proposta_id
+LEFT JOIN status_proposta so ON so.id = p.status_id
+LEFT JOIN status_proposta sc ON sc.id = c.status_id
+GROUP BY 1, 2
+"""
+
+# Versions per issue month landing at or after the month's last reload.
+LATE_CHANGE_REPORT_SQL = f"""
+SELECT mes, versoes, versoes_atrasadas,
+       CASE WHEN versoes = 0 THEN NULL ELSE versoes_atrasadas / versoes END AS participacao
+FROM (
+  SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS mes,
+         CAST(count(*) AS BIGINT) AS versoes,
+         CAST(count(*) FILTER (WHERE recebido_em >= CAST(date_trunc('month', data_emissao) + INTERVAL 1 MONTH AS TIMESTAMP))
+              AS BIGINT) AS versoes_atrasadas
+  FROM ({FEED_VERSION_DEDUP_SQL})
+  WHERE data_emissao BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  GROUP BY 1
+)
+"""
+
+# Refused proposals per month and refusal group, with the group's share of the month.
+REFUSAL_GROUP_TREND_SQL = f"""
+SELECT mes, grupo_recusa, recusas, recusas / sum(recusas) OVER (PARTITION BY mes) AS participacao
+FROM (
+  SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS mes,
+         {_refusal_group('descricao_motivo_recusa')} AS grupo_recusa, CAST(sum(w) AS BIGINT) AS recusas
+  FROM ({_WEIGHTED_DAILY})
+  WHERE resultado = 'REFUSED'
+  GROUP BY 1, 2
+)
+"""
+
+# Monthly exposure with the previous calendar month's exposure.
+EXPOSURE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS mes,
+         CAST(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL THEN w ELSE 0 END)
+              AS BIGINT) AS aprovadas_com_limite,
+         CAST(COALESCE(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+                                THEN limite_credito_aprovado * w END), 0) AS DECIMAL(38, 2)) AS exposicao
+  FROM ({_WEIGHTED_DAILY})
+  GROUP BY 1
+)
+SELECT m.mes, m.aprovadas_com_limite, m.exposicao,
+       CASE WHEN m.aprovadas_com_limite = 0 THEN NULL
+            ELSE CAST(m.exposicao AS DOUBLE) / m.aprovadas_com_limite END AS limite_medio,
+       prev.exposicao AS exposicao_mes_anterior
+FROM m LEFT JOIN m prev ON prev.mes = CAST(m.mes - INTERVAL 1 MONTH AS DATE)
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -402,4 +463,8 @@ REPORT_SQL = {
     "store_month_topk": STORE_MONTH_TOPK_SQL,
     "satellite_fanout_report": SATELLITE_FANOUT_REPORT_SQL,
     "upserted_daily_count": UPSERTED_DAILY_COUNT_SQL,
+    "status_transitions": STATUS_TRANSITIONS_SQL,
+    "late_change_report": LATE_CHANGE_REPORT_SQL,
+    "refusal_group_trend": REFUSAL_GROUP_TREND_SQL,
+    "exposure_monthly_trend": EXPOSURE_MONTHLY_TREND_SQL,
 }
