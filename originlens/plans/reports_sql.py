@@ -436,6 +436,124 @@ FROM m LEFT JOIN m prev ON prev.mes = CAST(m.mes - INTERVAL 1 MONTH AS DATE)
 """
 
 
+# Weighted measures shared by the metric statements.
+_SUBMITTED = "sum(w)"
+_ELIGIBLE = "sum(CASE WHEN resultado NOT IN ('ABANDONED', 'EXPIRED') THEN w ELSE 0 END)"
+_APPROVED = "sum(CASE WHEN resultado = 'APPROVED' THEN w ELSE 0 END)"
+
+
+def _rate(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+_MONTHLY = f"SELECT *, CAST(date_trunc('month', data_emissao) AS DATE) AS mes FROM ({_WEIGHTED_DAILY})"
+
+# Five-step funnel per partner and month.
+PARTNER_VINTAGE_FUNNEL_SQL = f"""
+WITH t AS (
+  SELECT id_agente_originador, mes,
+         CAST({_SUBMITTED} AS BIGINT) AS s1,
+         CAST(sum(CASE WHEN resultado <> 'ABANDONED' THEN w ELSE 0 END) AS BIGINT) AS s2,
+         CAST({_ELIGIBLE} AS BIGINT) AS s3,
+         CAST(sum(CASE WHEN resultado IN ('APPROVED', 'REFUSED') THEN w ELSE 0 END) AS BIGINT) AS s4,
+         CAST({_APPROVED} AS BIGINT) AS s5
+  FROM ({_MONTHLY})
+  GROUP BY 1, 2
+), steps AS (
+  SELECT id_agente_originador, mes, 1 AS etapa, 'submetidas' AS nome_etapa, s1 AS propostas, NULL AS anterior, s1 AS total FROM t
+  UNION ALL SELECT id_agente_originador, mes, 2, 'criadas', s2, s1, s1 FROM t
+  UNION ALL SELECT id_agente_originador, mes, 3, 'elegiveis', s3, s2, s1 FROM t
+  UNION ALL SELECT id_agente_originador, mes, 4, 'decididas', s4, s3, s1 FROM t
+  UNION ALL SELECT id_agente_originador, mes, 5, 'aprovadas', s5, s4, s1 FROM t
+)
+SELECT id_agente_originador, mes, CAST(etapa AS INTEGER) AS etapa, nome_etapa, propostas,
+       CASE WHEN anterior IS NULL OR anterior = 0 THEN NULL ELSE propostas / anterior END AS conversao_etapa,
+       CASE WHEN total = 0 THEN NULL ELSE propostas / total END AS conversao_total
+FROM steps
+"""
+
+# Approval rate by occupation class (rows) and income band (columns).
+PROFILE_APPROVAL_CROSSTAB_SQL = f"""
+WITH cells AS (
+  SELECT classe_profissional, faixa_renda, {_rate(_APPROVED, _ELIGIBLE)} AS taxa
+  FROM ({_WEIGHTED_DAILY})
+  GROUP BY 1, 2
+)
+SELECT classe_profissional,
+       max(CASE WHEN faixa_renda = 'MENOS DE 1 S.M.' THEN taxa END) AS taxa_menos_de_1,
+       max(CASE WHEN faixa_renda = '1 A 2 S.M.' THEN taxa END) AS taxa_1_a_2,
+       max(CASE WHEN faixa_renda = '2 A 3 S.M.' THEN taxa END) AS taxa_2_a_3,
+       max(CASE WHEN faixa_renda = '3 A 4 S.M.' THEN taxa END) AS taxa_3_a_4,
+       max(CASE WHEN faixa_renda = '4 A 5 S.M.' THEN taxa END) AS taxa_4_a_5,
+       max(CASE WHEN faixa_renda = 'MAIS DE 5 S.M.' THEN taxa END) AS taxa_mais_de_5
+FROM cells
+GROUP BY 1
+"""
+
+# Income-band mix per month with each band's approval rate.
+INCOME_BAND_MIX_MONTHLY_SQL = f"""
+SELECT mes, faixa_renda, propostas, propostas / sum(propostas) OVER (PARTITION BY mes) AS participacao, taxa_aprovacao
+FROM (
+  SELECT mes, faixa_renda, CAST({_SUBMITTED} AS BIGINT) AS propostas, {_rate(_APPROVED, _ELIGIBLE)} AS taxa_aprovacao
+  FROM ({_MONTHLY})
+  GROUP BY 1, 2
+)
+"""
+
+# Approval by vintage month and score profile.
+VINTAGE_SCORE_APPROVAL_SQL = f"""
+SELECT mes, perfil_score, CAST({_SUBMITTED} AS BIGINT) AS propostas, CAST({_ELIGIBLE} AS BIGINT) AS elegiveis,
+       CAST({_APPROVED} AS BIGINT) AS aprovadas, {_rate(_APPROVED, _ELIGIBLE)} AS taxa_aprovacao
+FROM ({_MONTHLY})
+GROUP BY 1, 2
+"""
+
+# Refusal groups per socio-economic profile.
+REFUSAL_GROUP_BY_PROFILE_SQL = f"""
+SELECT classe_profissional, faixa_renda, grupo_recusa, recusas,
+       recusas / sum(recusas) OVER (PARTITION BY classe_profissional, faixa_renda) AS participacao
+FROM (
+  SELECT classe_profissional, faixa_renda, {_refusal_group('descricao_motivo_recusa')} AS grupo_recusa,
+         CAST(sum(w) AS BIGINT) AS recusas
+  FROM ({_WEIGHTED_DAILY})
+  WHERE resultado = 'REFUSED'
+  GROUP BY 1, 2, 3
+)
+"""
+
+# Monthly volume and approval rate against the previous calendar month.
+MONTHLY_COMPARISON_SQL = f"""
+WITH m AS (
+  SELECT mes, CAST({_SUBMITTED} AS BIGINT) AS propostas, {_rate(_APPROVED, _ELIGIBLE)} AS taxa_aprovacao
+  FROM ({_MONTHLY})
+  GROUP BY 1
+)
+SELECT m.mes, m.propostas, m.taxa_aprovacao, p.propostas AS propostas_mes_anterior,
+       p.taxa_aprovacao AS taxa_aprovacao_mes_anterior,
+       CASE WHEN p.propostas IS NULL OR p.propostas = 0 THEN NULL ELSE m.propostas / p.propostas - 1 END AS variacao_propostas
+FROM m LEFT JOIN m p ON p.mes = CAST(m.mes - INTERVAL 1 MONTH AS DATE)
+"""
+
+# Daily volume and approval rate with month-to-date running sums.
+DAILY_TREND_SQL = f"""
+WITH d AS (
+  SELECT data_emissao, CAST({_SUBMITTED} AS BIGINT) AS propostas, CAST({_ELIGIBLE} AS BIGINT) AS elegiveis,
+         CAST({_APPROVED} AS BIGINT) AS aprovadas
+  FROM ({_WEIGHTED_DAILY})
+  GROUP BY 1
+), r AS (
+  SELECT *,
+    CAST(sum(propostas) OVER (PARTITION BY date_trunc('month', data_emissao) ORDER BY data_emissao) AS BIGINT) AS propostas_mes,
+    CAST(sum(elegiveis) OVER (PARTITION BY date_trunc('month', data_emissao) ORDER BY data_emissao) AS BIGINT) AS elegiveis_mes,
+    CAST(sum(aprovadas) OVER (PARTITION BY date_trunc('month', data_emissao) ORDER BY data_emissao) AS BIGINT) AS aprovadas_mes
+  FROM d
+)
+SELECT data_emissao, propostas, elegiveis, aprovadas, {_rate('aprovadas', 'elegiveis')} AS taxa_aprovacao,
+       propostas_mes, elegiveis_mes, aprovadas_mes, {_rate('aprovadas_mes', 'elegiveis_mes')} AS taxa_aprovacao_mes
+FROM r
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -467,4 +585,11 @@ REPORT_SQL = {
     "late_change_report": LATE_CHANGE_REPORT_SQL,
     "refusal_group_trend": REFUSAL_GROUP_TREND_SQL,
     "exposure_monthly_trend": EXPOSURE_MONTHLY_TREND_SQL,
+    "partner_vintage_funnel": PARTNER_VINTAGE_FUNNEL_SQL,
+    "profile_approval_crosstab": PROFILE_APPROVAL_CROSSTAB_SQL,
+    "income_band_mix_monthly": INCOME_BAND_MIX_MONTHLY_SQL,
+    "vintage_score_approval": VINTAGE_SCORE_APPROVAL_SQL,
+    "refusal_group_by_profile": REFUSAL_GROUP_BY_PROFILE_SQL,
+    "monthly_comparison": MONTHLY_COMPARISON_SQL,
+    "daily_trend": DAILY_TREND_SQL,
 }
