@@ -554,6 +554,90 @@ FROM r
 """
 
 
+def _count_outcome(name: str) -> str:
+    return f"CAST(count(*) FILTER (WHERE resultado = '{name}') AS BIGINT)"
+
+
+_STAGING_OUTCOME = f"SELECT *, {_outcome('status_codigo')} AS resultado FROM ({CLASSIFIED_EXTRACT_SQL})"
+
+# Volume and outcome per review phase, over staging rows.
+PHASE_BREAKDOWN_SQL = f"""
+SELECT nome_fase_analise, CAST(count(*) AS BIGINT) AS total,
+       {_count_outcome('APPROVED')} AS aprovadas, {_count_outcome('REFUSED')} AS recusadas,
+       {_count_outcome('PENDING')} AS pendentes, {_count_outcome('ABANDONED')} AS abandonadas,
+       {_count_outcome('EXPIRED')} AS expiradas, {_count_outcome('UNKNOWN')} AS desconhecidas
+FROM ({_STAGING_OUTCOME})
+GROUP BY 1
+"""
+
+# Decision-engine shares per vintage, over staging rows.
+DECISION_ENGINE_INDICATORS_SQL = f"""
+SELECT safra_referencia, elegiveis,
+       CASE WHEN elegiveis = 0 THEN NULL ELSE auto_aprovadas / elegiveis END AS pre_aprovadas,
+       CASE WHEN elegiveis = 0 THEN NULL ELSE na_mesa / elegiveis END AS mesa,
+       CASE WHEN elegiveis = 0 THEN NULL ELSE recusas_diretas / elegiveis END AS recusa_direta
+FROM (
+  SELECT safra_referencia,
+         CAST(count(*) FILTER (WHERE resultado NOT IN ('ABANDONED', 'EXPIRED')) AS BIGINT) AS elegiveis,
+         count(*) FILTER (WHERE resultado = 'APPROVED' AND nome_fase_analise = 'PRE-APROVACAO') AS auto_aprovadas,
+         count(*) FILTER (WHERE resultado NOT IN ('ABANDONED', 'EXPIRED') AND nome_fase_analise = 'MESA DE CREDITO') AS na_mesa,
+         count(*) FILTER (WHERE resultado = 'REFUSED' AND nome_fase_analise IS DISTINCT FROM 'MESA DE CREDITO') AS recusas_diretas
+  FROM ({_STAGING_OUTCOME})
+  GROUP BY 1
+)
+"""
+
+# Proposal count and share by class and band, with both margins and the total.
+PROFILE_DISTRIBUTION_SQL = f"""
+SELECT classe_profissional, faixa_renda, nivel, propostas,
+       propostas / max(CASE WHEN nivel = 3 THEN propostas END) OVER () AS participacao
+FROM (
+  SELECT classe_profissional, faixa_renda, CAST(grouping(classe_profissional, faixa_renda) AS INTEGER) AS nivel,
+         CAST(sum(w) AS BIGINT) AS propostas
+  FROM ({_WEIGHTED_DAILY})
+  GROUP BY CUBE (classe_profissional, faixa_renda)
+)
+"""
+
+# Exposure and mean limit per class and band, class subtotals and the total.
+EXPOSURE_BY_PROFILE_SQL = f"""
+SELECT classe_profissional, faixa_renda,
+       CAST(CASE grouping(classe_profissional, faixa_renda) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS nivel,
+       CAST(sum(w) AS BIGINT) AS aprovadas_com_limite,
+       CAST(sum(limite_credito_aprovado * w) AS DECIMAL(38, 2)) AS exposicao,
+       CASE WHEN sum(w) = 0 THEN NULL ELSE CAST(sum(limite_credito_aprovado * w) AS DOUBLE) / sum(w) END AS limite_medio
+FROM ({_WEIGHTED_DAILY})
+WHERE resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+GROUP BY ROLLUP (classe_profissional, faixa_renda)
+"""
+
+# Score cut-off table accumulated from the best profile to the worst.
+SCORE_CUTOFF_TABLE_SQL = f"""
+WITH p AS (
+  SELECT perfil_score, CAST({_SUBMITTED} AS BIGINT) AS propostas, CAST({_ELIGIBLE} AS BIGINT) AS elegiveis,
+         CAST({_APPROVED} AS BIGINT) AS aprovadas,
+         CAST(COALESCE(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+                                THEN limite_credito_aprovado * w END), 0) AS DECIMAL(38, 2)) AS exposicao
+  FROM ({_WEIGHTED_DAILY})
+  GROUP BY 1
+), o AS (
+  SELECT *, CAST(CASE perfil_score WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4
+                 WHEN 'E' THEN 5 WHEN 'REVISAO' THEN 6
+                 ELSE 6 + row_number() OVER (ORDER BY COALESCE(perfil_score IN ('A', 'B', 'C', 'D', 'E', 'REVISAO'), false),
+                                                      perfil_score NULLS LAST) END AS INTEGER) AS ordem
+  FROM p
+)
+SELECT perfil_score, ordem, propostas, elegiveis, aprovadas, {_rate('aprovadas', 'elegiveis')} AS taxa_aprovacao,
+       exposicao,
+       CAST(sum(propostas) OVER (ORDER BY ordem) AS BIGINT) AS propostas_acum,
+       CAST(sum(aprovadas) OVER (ORDER BY ordem) AS BIGINT) AS aprovadas_acum,
+       CAST(sum(elegiveis) OVER (ORDER BY ordem) AS BIGINT) AS elegiveis_acum,
+       {_rate('sum(aprovadas) OVER (ORDER BY ordem)', 'sum(elegiveis) OVER (ORDER BY ordem)')} AS taxa_aprovacao_acum,
+       CAST(sum(exposicao) OVER (ORDER BY ordem) AS DECIMAL(38, 2)) AS exposicao_acum
+FROM o
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -592,4 +676,9 @@ REPORT_SQL = {
     "refusal_group_by_profile": REFUSAL_GROUP_BY_PROFILE_SQL,
     "monthly_comparison": MONTHLY_COMPARISON_SQL,
     "daily_trend": DAILY_TREND_SQL,
+    "phase_breakdown": PHASE_BREAKDOWN_SQL,
+    "decision_engine_indicators": DECISION_ENGINE_INDICATORS_SQL,
+    "profile_distribution": PROFILE_DISTRIBUTION_SQL,
+    "exposure_by_profile": EXPOSURE_BY_PROFILE_SQL,
+    "score_cutoff_table": SCORE_CUTOFF_TABLE_SQL,
 }
