@@ -638,6 +638,76 @@ FROM o
 """
 
 
+_APPROVED_WITH_LIMIT = f"""
+SELECT classe_profissional, faixa_renda, limite_credito_aprovado, CAST(sum(w) AS BIGINT) AS aprovadas
+FROM ({_WEIGHTED_DAILY})
+WHERE resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+_LIMIT_CUMULATIVE = f"""
+SELECT *,
+       sum(aprovadas) OVER (PARTITION BY classe_profissional, faixa_renda ORDER BY limite_credito_aprovado) AS acumulado,
+       sum(aprovadas) OVER (PARTITION BY classe_profissional, faixa_renda) AS total
+FROM ({_APPROVED_WITH_LIMIT})
+"""
+
+# Limit curve per profile: approvals at each limit and their cumulative share.
+LIMIT_CURVE_SQL = f"""
+SELECT classe_profissional, faixa_renda, limite_credito_aprovado, aprovadas, acumulado / total AS participacao_acumulada
+FROM ({_LIMIT_CUMULATIVE})
+"""
+
+# Weighted quartiles (no interpolation), minimum and maximum of the approved limit per profile.
+LIMIT_QUARTILES_SQL = f"""
+SELECT classe_profissional, faixa_renda,
+       min(limite_credito_aprovado) AS minimo,
+       min(limite_credito_aprovado) FILTER (WHERE acumulado >= 0.25 * total) AS p25,
+       min(limite_credito_aprovado) FILTER (WHERE acumulado >= 0.5 * total) AS p50,
+       min(limite_credito_aprovado) FILTER (WHERE acumulado >= 0.75 * total) AS p75,
+       max(limite_credito_aprovado) AS maximo
+FROM ({_LIMIT_CUMULATIVE})
+GROUP BY 1, 2
+"""
+
+
+def _grain_measures(grain: str, daily: str) -> str:
+    return f"""
+SELECT '{grain}' AS grao, CAST(sum(w) AS BIGINT) AS submetidas,
+       CAST(sum(CASE WHEN resultado <> 'ABANDONED' THEN w ELSE 0 END) AS BIGINT) AS criadas,
+       CAST({_ELIGIBLE} AS BIGINT) AS elegiveis, CAST({_APPROVED} AS BIGINT) AS aprovadas,
+       CAST(COALESCE(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+                              THEN limite_credito_aprovado * w END), 0) AS DECIMAL(38, 2)) AS exposicao,
+       CASE WHEN sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL THEN w ELSE 0 END) = 0
+            THEN NULL
+            ELSE CAST(sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL
+                               THEN limite_credito_aprovado * w END) AS DOUBLE)
+                 / sum(CASE WHEN resultado = 'APPROVED' AND limite_credito_aprovado IS NOT NULL THEN w ELSE 0 END)
+       END AS limite_medio
+FROM (SELECT *, {_outcome('status_codigo')} AS resultado, quantidade_propostas AS w FROM ({daily}))
+"""
+
+
+# Headline measures at the load's distinct grain and at one row per proposal.
+GRAIN_COMPARISON_METRICS_SQL = (
+    _grain_measures("distinct", DAILY_PROPOSAL_COUNT_SQL)
+    + "UNION ALL"
+    + _grain_measures("proposal", _daily(PROPOSAL_GRAIN_STAGING_SQL))
+)
+
+# Per issue day: filtered proposals, joined rows and staging rows.
+DISTINCT_GRAIN_UNDERCOUNT_SQL = f"""
+WITH p AS (SELECT data_emissao, count(*) AS propostas FROM ({PARTNER_PERIOD_FILTER_SQL}) GROUP BY 1),
+     j AS (SELECT data_emissao, count(*) AS linhas_juntadas FROM ({ENRICHED_PROPOSAL_ROWS_SQL}) GROUP BY 1),
+     s AS (SELECT data_emissao, count(*) AS linhas_staging FROM ({CLASSIFIED_EXTRACT_SQL}) GROUP BY 1)
+SELECT p.data_emissao, CAST(p.propostas AS BIGINT) AS propostas,
+       CAST(COALESCE(j.linhas_juntadas, 0) AS BIGINT) AS linhas_juntadas,
+       CAST(COALESCE(s.linhas_staging, 0) AS BIGINT) AS linhas_staging,
+       CAST(p.propostas - COALESCE(s.linhas_staging, 0) AS BIGINT) AS diferenca
+FROM p LEFT JOIN j ON j.data_emissao = p.data_emissao LEFT JOIN s ON s.data_emissao = p.data_emissao
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -681,4 +751,8 @@ REPORT_SQL = {
     "profile_distribution": PROFILE_DISTRIBUTION_SQL,
     "exposure_by_profile": EXPOSURE_BY_PROFILE_SQL,
     "score_cutoff_table": SCORE_CUTOFF_TABLE_SQL,
+    "limit_curve": LIMIT_CURVE_SQL,
+    "limit_quartiles": LIMIT_QUARTILES_SQL,
+    "grain_comparison_metrics": GRAIN_COMPARISON_METRICS_SQL,
+    "distinct_grain_undercount": DISTINCT_GRAIN_UNDERCOUNT_SQL,
 }
