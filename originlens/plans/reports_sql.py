@@ -708,6 +708,95 @@ FROM p LEFT JOIN j ON j.data_emissao = p.data_emissao LEFT JOIN s ON s.data_emis
 """
 
 
+def _in_period(sql: str, start: str, end: str) -> str:
+    """Rows of ``sql`` dated in start..end; every step above keeps ``data_emissao``, so this equals loading the period."""
+    return f"SELECT * FROM ({sql}) WHERE data_emissao BETWEEN DATE '{start}' AND DATE '{end}'"
+
+
+# The daily load for run date 2025-01-01 reloads December 2024.
+DAILY_PERIOD_LOAD_SQL = _in_period(DAILY_PROPOSAL_COUNT_SQL, "2024-12-01", "2024-12-31")
+
+# Staging rows of December 2024 after its period load.
+STAGING_PERIOD_LOAD_SQL = _in_period(CLASSIFIED_EXTRACT_SQL, "2024-12-01", "2024-12-31")
+
+# Daily rows of December 2024 rebuilt from stored staging.
+DAILY_AGGREGATE_REFRESH_SQL = _in_period(DAILY_PROPOSAL_COUNT_SQL, "2024-12-01", "2024-12-31")
+
+# The whole history loaded month by month equals the daily table over the history.
+HISTORY_BACKFILL_SQL = DAILY_PROPOSAL_COUNT_SQL
+
+# Load period of every run date.
+REFERENCE_PERIOD_SQL = """
+SELECT data_execucao,
+       CAST(date_trunc('month', data_execucao - INTERVAL 1 DAY) AS DATE) AS periodo_inicio,
+       CAST(data_execucao - INTERVAL 1 DAY AS DATE) AS periodo_fim
+FROM (SELECT DISTINCT data_execucao FROM execucao_carga)
+"""
+
+_RUN_DATES = """
+SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2023-01-02', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
+"""
+
+# Monthly health of the daily load from its run ledger.
+LEDGER_RUN_SUMMARY_SQL = f"""
+WITH missing AS (
+  SELECT CAST(date_trunc('month', d) AS DATE) AS mes, count(*) AS n
+  FROM ({_RUN_DATES})
+  WHERE d NOT IN (SELECT data_execucao FROM execucao_carga WHERE codigo_saida = 0)
+  GROUP BY 1
+)
+SELECT l.mes, l.execucoes, l.sucessos, l.falhas, l.interrompidas,
+       CAST(COALESCE(m.n, 0) AS BIGINT) AS dias_sem_sucesso, l.duracao_media_s
+FROM (
+  SELECT CAST(date_trunc('month', data_execucao) AS DATE) AS mes,
+         CAST(count(*) AS BIGINT) AS execucoes,
+         CAST(count(*) FILTER (WHERE codigo_saida = 0) AS BIGINT) AS sucessos,
+         CAST(count(*) FILTER (WHERE codigo_saida = 1) AS BIGINT) AS falhas,
+         CAST(count(*) FILTER (WHERE codigo_saida IS NULL) AS BIGINT) AS interrompidas,
+         avg(epoch(finalizado_em) - epoch(iniciado_em)) AS duracao_media_s
+  FROM execucao_carga
+  GROUP BY 1
+) l LEFT JOIN missing m ON m.mes = l.mes
+"""
+
+# Periods still to load: run dates not covered by a later success of the same period start.
+PENDING_LOAD_PERIODS_SQL = f"""
+WITH runs AS (
+  SELECT d, CAST(date_trunc('month', d - INTERVAL 1 DAY) AS DATE) AS periodo_inicio,
+         CAST(d - INTERVAL 1 DAY AS DATE) AS periodo_fim
+  FROM ({_RUN_DATES})
+), successes AS (
+  SELECT DISTINCT data_execucao AS e, CAST(date_trunc('month', data_execucao - INTERVAL 1 DAY) AS DATE) AS inicio
+  FROM execucao_carga WHERE codigo_saida = 0
+)
+SELECT periodo_inicio, max(periodo_fim) AS periodo_fim, CAST(count(*) AS BIGINT) AS datas_pendentes
+FROM runs r
+WHERE NOT EXISTS (SELECT 1 FROM successes s WHERE s.inicio = r.periodo_inicio AND s.e >= r.d)
+GROUP BY 1
+"""
+
+
+def _monthly_count(sql: str, name: str) -> str:
+    return f"SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS m, count(*) AS {name} FROM ({sql}) GROUP BY 1"
+
+
+# Row counts of each monthly load at its four stages.
+LOAD_ROW_COUNTS_SQL = f"""
+WITH months AS (
+  SELECT CAST(m AS DATE) AS m FROM generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)
+), f AS ({_monthly_count(PARTNER_PERIOD_FILTER_SQL, 'n')}),
+   j AS ({_monthly_count(ENRICHED_PROPOSAL_ROWS_SQL, 'n')}),
+   s AS ({_monthly_count(CLASSIFIED_EXTRACT_SQL, 'n')}),
+   d AS ({_monthly_count(DAILY_PROPOSAL_COUNT_SQL, 'n')})
+SELECT months.m AS periodo_inicio, CAST(months.m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS periodo_fim,
+       CAST(COALESCE(f.n, 0) AS BIGINT) AS linhas_filtradas, CAST(COALESCE(j.n, 0) AS BIGINT) AS linhas_juntadas,
+       CAST(COALESCE(s.n, 0) AS BIGINT) AS linhas_staging, CAST(COALESCE(d.n, 0) AS BIGINT) AS linhas_diario
+FROM months
+LEFT JOIN f ON f.m = months.m LEFT JOIN j ON j.m = months.m
+LEFT JOIN s ON s.m = months.m LEFT JOIN d ON d.m = months.m
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -755,4 +844,12 @@ REPORT_SQL = {
     "limit_quartiles": LIMIT_QUARTILES_SQL,
     "grain_comparison_metrics": GRAIN_COMPARISON_METRICS_SQL,
     "distinct_grain_undercount": DISTINCT_GRAIN_UNDERCOUNT_SQL,
+    "daily_period_load": DAILY_PERIOD_LOAD_SQL,
+    "staging_period_load": STAGING_PERIOD_LOAD_SQL,
+    "daily_aggregate_refresh": DAILY_AGGREGATE_REFRESH_SQL,
+    "history_backfill": HISTORY_BACKFILL_SQL,
+    "reference_period": REFERENCE_PERIOD_SQL,
+    "ledger_run_summary": LEDGER_RUN_SUMMARY_SQL,
+    "pending_load_periods": PENDING_LOAD_PERIODS_SQL,
+    "load_row_counts": LOAD_ROW_COUNTS_SQL,
 }
