@@ -797,6 +797,38 @@ LEFT JOIN s ON s.m = months.m LEFT JOIN d ON d.m = months.m
 """
 
 
+# A load stopped between its two writes and retried ends as a clean December load.
+LOAD_FAILURE_RETRY_SQL = DAILY_PERIOD_LOAD_SQL
+
+# Per issue day, staging rows against the daily table's summed counts after the backfill.
+LOAD_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT data_emissao, count(*) AS n FROM ({CLASSIFIED_EXTRACT_SQL}) GROUP BY 1),
+     d AS (SELECT data_emissao, sum(quantidade_propostas) AS n FROM ({DAILY_PROPOSAL_COUNT_SQL}) GROUP BY 1)
+SELECT COALESCE(s.data_emissao, d.data_emissao) AS data_emissao,
+       CAST(COALESCE(s.n, 0) AS BIGINT) AS linhas_staging, CAST(COALESCE(d.n, 0) AS BIGINT) AS soma_diario,
+       COALESCE(s.n, 0) = COALESCE(d.n, 0) AS iguais
+FROM s FULL OUTER JOIN d ON s.data_emissao = d.data_emissao
+"""
+
+# Each pending period loaded: its staging and daily row counts.
+LEDGER_CATCH_UP_LOAD_SQL = f"""
+WITH p AS ({PENDING_LOAD_PERIODS_SQL})
+SELECT p.periodo_inicio, p.periodo_fim,
+       CAST((SELECT count(*) FROM ({CLASSIFIED_EXTRACT_SQL}) s
+             WHERE s.data_emissao BETWEEN p.periodo_inicio AND p.periodo_fim) AS BIGINT) AS linhas_staging,
+       CAST((SELECT count(*) FROM ({DAILY_PROPOSAL_COUNT_SQL}) d
+             WHERE d.data_emissao BETWEEN p.periodo_inicio AND p.periodo_fim) AS BIGINT) AS linhas_diario
+FROM p
+"""
+
+# After the backfill, only 2024-12-01 is reloaded from the upserted proposals.
+MONTH_RELOAD_AFTER_CHANGES_SQL = f"""
+SELECT * FROM ({UPSERTED_DAILY_COUNT_SQL}) WHERE data_emissao = DATE '2024-12-01'
+UNION ALL
+SELECT * FROM ({DAILY_PROPOSAL_COUNT_SQL}) WHERE data_emissao <> DATE '2024-12-01'
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -852,4 +884,8 @@ REPORT_SQL = {
     "ledger_run_summary": LEDGER_RUN_SUMMARY_SQL,
     "pending_load_periods": PENDING_LOAD_PERIODS_SQL,
     "load_row_counts": LOAD_ROW_COUNTS_SQL,
+    "load_failure_retry": LOAD_FAILURE_RETRY_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
+    "ledger_catch_up_load": LEDGER_CATCH_UP_LOAD_SQL,
+    "month_reload_after_changes": MONTH_RELOAD_AFTER_CHANGES_SQL,
 }
