@@ -829,6 +829,10 @@ SELECT * FROM ({DAILY_PROPOSAL_COUNT_SQL}) WHERE data_emissao <> DATE '2024-12-0
 """
 
 
+# Daily counts at proposal grain.
+PROPOSAL_GRAIN_DAILY_SQL = _daily(PROPOSAL_GRAIN_STAGING_SQL)
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -888,4 +892,5 @@ REPORT_SQL = {
     "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "ledger_catch_up_load": LEDGER_CATCH_UP_LOAD_SQL,
     "month_reload_after_changes": MONTH_RELOAD_AFTER_CHANGES_SQL,
+    "proposal_grain_daily": PROPOSAL_GRAIN_DAILY_SQL,
 }

@@ -66,6 +66,7 @@ REPORTS = {
     "load_reconciliation": reports.load_reconciliation,
     "ledger_catch_up_load": reports.ledger_catch_up_load,
     "month_reload_after_changes": reports.month_reload_after_changes,
+    "proposal_grain_daily": reports.proposal_grain_daily,
 }
 
 
@@ -82,3 +83,42 @@ def test_report_matches_sql(spark, data_root, folder, name):
     sql_columns = [d[0] for d in cur.description]
     assert df.columns == sql_columns
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_approx_distinct_stores_within_tolerance(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    got = {(r[0], r[1]): (r[2], r[3]) for r in reports.approx_distinct_stores(spark, base).collect()}
+    exact = duckdb_over(base).execute(
+        "SELECT id_agente_originador, CAST(date_trunc('month', data_emissao) AS DATE), "
+        "count(DISTINCT id_lojista), count(*) "
+        f"FROM ({REPORT_SQL['partner_period_filter']}) GROUP BY 1, 2"
+    ).fetchall()
+    assert set(got) == {(r[0], r[1]) for r in exact}
+    for partner, mes, stores, rows in exact:
+        lojas, propostas = got[(partner, mes)]
+        assert propostas == rows
+        assert abs(lojas - stores) <= 0.05 * stores
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_approx_limit_quartiles_rank_error(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    got = {r["id_agente_originador"]: r for r in reports.approx_limit_quartiles(spark, base).collect()}
+    limits = duckdb_over(base).execute(
+        "SELECT p.id_agente_originador, p.limite_credito_aprovado FROM proposta_credito p "
+        "JOIN status_proposta s ON s.id = p.status_id "
+        "WHERE s.codigo_status = 'APR' AND p.limite_credito_aprovado IS NOT NULL"
+    ).fetchall()
+    by_partner: dict = {}
+    for partner, limit in limits:
+        by_partner.setdefault(partner, []).append(limit)
+    assert set(got) == set(by_partner)
+    for partner, values in by_partner.items():
+        row, n = got[partner], len(values)
+        assert row["linhas"] == n
+        for p, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            at_most = sum(v <= row[col] for v in values)
+            below = sum(v < row[col] for v in values)
+            slack = n / 10_000 + 1
+            assert at_most >= p * n - slack and below <= p * n + slack, (partner, col)
