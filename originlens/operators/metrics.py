@@ -478,6 +478,78 @@ def store_month_topk(daily: DataFrame, k: int = 10) -> DataFrame:
     return dense_top_k(agg, ["mes"], "aprovadas", k, key="id_lojista")
 
 
+def store_churn(daily: DataFrame, by: Sequence[str] = ("id_agente_originador",)) -> DataFrame:
+    """Per ``by`` and issue month, how the set of originating stores changes.
+
+    A store is active in a month when it has at least one proposal then.
+    Active stores split into new (first month of the store under ``by``),
+    continuing (also active the month before) and returning (active again
+    after a gap); lapsed stores were active the month before and are not
+    now. Months are those in which any store originates, so the last month
+    of the data does not count every store as lapsed after it. Proposals
+    without a store are left out.
+
+    Each store's months are one small window partition (at most the months
+    of history), so a store with a third of all proposals is still a
+    handful of rows by the time it is ordered.
+    """
+    keys = [*by, "id_lojista"]
+    store_months = (
+        daily.where(F.col("id_lojista").isNotNull())
+        .groupBy(*keys, month_start("data_emissao").alias("mes"))
+        .agg(wsum().alias("propostas"))
+        .where(F.col("mes").isNotNull())
+    )
+    order = Window.partitionBy(*keys).orderBy("mes")
+    flagged = store_months.select(
+        *keys,
+        "mes",
+        "propostas",
+        F.lag("mes").over(order).alias("_anterior"),
+        F.lead("mes").over(order).alias("_seguinte"),
+    )
+    is_new = F.col("_anterior").isNull()
+    is_continuing = F.col("_anterior") == F.add_months("mes", -1)
+    active = flagged.select(
+        *by,
+        "mes",
+        F.lit(1).alias("ativa"),
+        is_new.cast("int").alias("nova"),
+        F.coalesce(is_continuing, F.lit(False)).cast("int").alias("continua"),
+        (~is_new & ~F.coalesce(is_continuing, F.lit(False))).cast("int").alias("retomada"),
+        F.lit(0).alias("encerrada"),
+        "propostas",
+        F.when(is_new, F.col("propostas")).otherwise(F.lit(0)).alias("propostas_novas"),
+    )
+    data_months = store_months.select("mes").distinct()
+    lapsed = (
+        flagged.where(F.col("_seguinte").isNull() | (F.col("_seguinte") != F.add_months("mes", 1)))
+        .select(*by, F.add_months("mes", 1).alias("mes"))
+        .join(data_months, "mes", "left_semi")
+        .select(
+            *by,
+            "mes",
+            *[F.lit(0).alias(c) for c in ("ativa", "nova", "continua", "retomada")],
+            F.lit(1).alias("encerrada"),
+            F.lit(0).cast("long").alias("propostas"),
+            F.lit(0).cast("long").alias("propostas_novas"),
+        )
+    )
+    return (
+        active.unionByName(lapsed)
+        .groupBy(*by, "mes")
+        .agg(
+            F.sum("ativa").cast("long").alias("lojas_ativas"),
+            F.sum("nova").cast("long").alias("lojas_novas"),
+            F.sum("continua").cast("long").alias("lojas_continuas"),
+            F.sum("retomada").cast("long").alias("lojas_retomadas"),
+            F.sum("encerrada").cast("long").alias("lojas_encerradas"),
+            F.sum("propostas").cast("long").alias("propostas"),
+            F.sum("propostas_novas").cast("long").alias("propostas_lojas_novas"),
+        )
+    )
+
+
 # Score profiles from best to worst; other texts follow in byte order, NULL last.
 SCORE_ORDER = ("A", "B", "C", "D", "E", "REVISAO")
 

@@ -258,6 +258,11 @@ def store_month_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.store_month_topk(_daily(spark, base_dir), k=10)
 
 
+def store_activity_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partner and month: active, new, continuing, returning and lapsed stores."""
+    return metrics.store_churn(_daily(spark, base_dir))
+
+
 def grain_comparison_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline measures at the load's distinct grain and at proposal grain."""
     src = _src(spark, base_dir)

@@ -833,6 +833,47 @@ SELECT * FROM ({DAILY_PROPOSAL_COUNT_SQL}) WHERE data_emissao <> DATE '2024-12-0
 PROPOSAL_GRAIN_DAILY_SQL = _daily(PROPOSAL_GRAIN_STAGING_SQL)
 
 
+# Per partner and month, the stores that start, keep, resume or stop originating.
+STORE_ACTIVITY_CHURN_SQL = f"""
+WITH sm AS (
+  SELECT id_agente_originador, id_lojista, CAST(date_trunc('month', data_emissao) AS DATE) AS mes, sum(w) AS propostas
+  FROM ({_WEIGHTED_DAILY})
+  WHERE id_lojista IS NOT NULL AND data_emissao IS NOT NULL
+  GROUP BY ALL
+), f AS (
+  SELECT *,
+         lag(mes) OVER (PARTITION BY id_agente_originador, id_lojista ORDER BY mes) AS anterior,
+         lead(mes) OVER (PARTITION BY id_agente_originador, id_lojista ORDER BY mes) AS seguinte
+  FROM sm
+), act AS (
+  SELECT id_agente_originador, mes, count(*) AS lojas_ativas,
+         sum(CASE WHEN anterior IS NULL THEN 1 ELSE 0 END) AS lojas_novas,
+         sum(CASE WHEN anterior = CAST(mes - INTERVAL 1 MONTH AS DATE) THEN 1 ELSE 0 END) AS lojas_continuas,
+         sum(CASE WHEN anterior < CAST(mes - INTERVAL 1 MONTH AS DATE) THEN 1 ELSE 0 END) AS lojas_retomadas,
+         sum(propostas) AS propostas,
+         sum(CASE WHEN anterior IS NULL THEN propostas ELSE 0 END) AS propostas_lojas_novas
+  FROM f GROUP BY 1, 2
+), lap AS (
+  SELECT id_agente_originador, CAST(mes + INTERVAL 1 MONTH AS DATE) AS mes, count(*) AS lojas_encerradas
+  FROM f
+  WHERE seguinte IS NULL OR seguinte <> CAST(mes + INTERVAL 1 MONTH AS DATE)
+  GROUP BY 1, 2
+)
+SELECT coalesce(a.id_agente_originador, l.id_agente_originador) AS id_agente_originador,
+       coalesce(a.mes, l.mes) AS mes,
+       CAST(coalesce(a.lojas_ativas, 0) AS BIGINT) AS lojas_ativas,
+       CAST(coalesce(a.lojas_novas, 0) AS BIGINT) AS lojas_novas,
+       CAST(coalesce(a.lojas_continuas, 0) AS BIGINT) AS lojas_continuas,
+       CAST(coalesce(a.lojas_retomadas, 0) AS BIGINT) AS lojas_retomadas,
+       CAST(coalesce(l.lojas_encerradas, 0) AS BIGINT) AS lojas_encerradas,
+       CAST(coalesce(a.propostas, 0) AS BIGINT) AS propostas,
+       CAST(coalesce(a.propostas_lojas_novas, 0) AS BIGINT) AS propostas_lojas_novas
+FROM act a
+FULL JOIN lap l ON a.id_agente_originador IS NOT DISTINCT FROM l.id_agente_originador AND a.mes = l.mes
+WHERE coalesce(a.mes, l.mes) IN (SELECT DISTINCT mes FROM sm)
+"""
+
+
 # Reports whose result the SQL above states, by report name.
 REPORT_SQL = {
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
@@ -893,4 +934,5 @@ REPORT_SQL = {
     "ledger_catch_up_load": LEDGER_CATCH_UP_LOAD_SQL,
     "month_reload_after_changes": MONTH_RELOAD_AFTER_CHANGES_SQL,
     "proposal_grain_daily": PROPOSAL_GRAIN_DAILY_SQL,
+    "store_activity_churn": STORE_ACTIVITY_CHURN_SQL,
 }

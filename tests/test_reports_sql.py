@@ -67,6 +67,7 @@ REPORTS = {
     "ledger_catch_up_load": reports.ledger_catch_up_load,
     "month_reload_after_changes": reports.month_reload_after_changes,
     "proposal_grain_daily": reports.proposal_grain_daily,
+    "store_activity_churn": reports.store_activity_churn,
 }
 
 
