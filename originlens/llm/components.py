@@ -42,6 +42,26 @@ def with_group_minimum(df: DataFrame, key: Column, row_id: str, first: str, size
     )
 
 
+def in_blocks(rows: DataFrame, group: list[str], size: str, block: int, tasks: int) -> DataFrame:
+    """``rows`` dealt to tasks such that any two of one group meet in one, in bounded parts.
+
+    ``size`` has the number of rows of a row's group. Small groups share the
+    given number of ``task``s. A group of more than ``block`` rows is split,
+    and each ``pair`` of its blocks is a task of its own; ``across`` says that
+    ``block`` differs between the rows that are to meet there.
+    """
+    own = F.xxhash64(*group, "pair")
+    return (
+        rows.withColumn("blocks", F.ceil(F.col(size) / block).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("pair", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
+        .withColumn("across", F.col("block") != F.col("other"))
+        .withColumn("task", F.when(F.col("blocks") > 1, own).otherwise(F.pmod(own, F.lit(tasks))))
+        .drop("blocks", "other", size)
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``; a component is named by its smallest id.
 

@@ -1,35 +1,44 @@
 """Documents that share most of their word sequences (Jaccard similarity of shingle sets).
 
-Three steps find every pair above the similarity without comparing all:
+Shingles are hashed into a fixed number of groups, and the counts by group are
+a document's point. Two sets share at most the sum of the smaller counts, so an
+R-tree of points rules out most pairs without looking at the sets:
 
 1. Each document names the few shingles of which any similar document must
-   have one. Documents that name the same shingle form a neighbourhood.
-2. Within a neighbourhood, shingles are hashed into a fixed number of groups.
-   The counts by group are a document's point in an R-tree. Two sets share at
-   most the sum of the smaller counts, which rules out boxes and then points.
-3. The pairs left are compared by their whole sets.
+   have one. Documents that name the same shingle are neighbours.
+2. Trees over the neighbours' points tell which of them may be similar. What is
+   connected that way forms an area.
+3. Within an area, the pairs that its tree leaves are compared by whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from originlens.llm.batches import slices, text_bytes
-from originlens.llm.components import connected_components, saved, with_group_minimum
+from originlens.llm.components import connected_components, in_blocks, saved, with_group_minimum
 from originlens.llm.hashing import Words, mixed, sequence_hashes
 
 # Shingles that come last in every document's order; any choice gives the same result.
-FREQUENT = 1 << 16
-GROUPS = 64
+FREQUENT = 1 << 18
+WINDOW = 1 << 22  # shingles that are counted at a time
+GROUP_BITS = 6
+# Larger sets need more groups to tell them apart.
+FINE_BITS, FINE_FROM = 10, 750
 FANOUT = 16
-# Documents of one neighbourhood that are compared in one task.
-BLOCK = 1024
+# Documents with one key or of one area that are compared in one step; more are compared block by block.
+BLOCK = 2048
+# Shingles of one area that are compared in one step.
+AREA_SHINGLES = 1 << 21
+# There is a task for so many documents.
+TASK_DOCS = 2000
 
 
 def similar_documents(
@@ -44,36 +53,44 @@ def similar_documents(
     links with nothing. A row without an id is counted but never linked.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInArrow(partial(_sizes, words=words), "id long, n long, digest binary")
-    sets = saved(with_group_minimum(sets, F.when(F.expr("n > 0 and id is not null"), F.col("digest")), "id", "first", "copies"))
+    sets = texts.mapInArrow(partial(_sizes, words=words), "id long, n long, digest binary, point binary")
+    digest = F.when(F.expr("n > 0 and id is not null"), F.col("digest"))
+    sets = saved(with_group_minimum(sets, digest, "id", "first", "copies").drop("digest", "copies"))
+    # Copies of a set follow their first document; only that one is compared.
+    firsts = sets.filter("n > 0 and id = first").select("id", "n", "point").dropDuplicates(["id"])
 
     named = texts.filter("id is not null")
-    frequent = _frequent(named, words)
-    keys = named.mapInArrow(partial(_keys, words=words, percent=percent, frequent=frequent), "key long, id long")
-    near = keys.selectExpr("id as a", "min(id) over (partition by key) as b").filter("a <> b").distinct()
-    members = connected_components(near)
-
-    # Copies of a set follow their first document; only that one is compared.
-    firsts = sets.filter("n > 0 and id = first").select("id").distinct()
-    members = members.join(firsts, "id", "left_semi").withColumnRenamed("component", "area")
-    blocks = members.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    points = (
-        named.join(members.join(blocks, "area").hint("shuffle_hash"), "id")
-        .mapInArrow(partial(_points, words=words), "id long, area long, blocks int, shingles binary")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("pair", F.array(F.least("block", "other"), F.greatest("block", "other")))
+    keys = named.mapInArrow(
+        partial(_keys, words=words, percent=percent, frequent=_frequent(named, words)), "key long, holders long, id long, more array<long>"
     )
+    by_key = Window.partitionBy("key")
+    ids = F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<long>")))
+    # Similar documents share many keys; those of the same holders count once.
+    shared = (
+        keys.withColumn("size", F.sum(1 + F.coalesce(F.size("more"), F.lit(0))).over(by_key))
+        .withColumn("holders", F.bit_xor("holders").over(by_key))
+        .filter("size > 1")
+        .select("holders", "size", F.explode(ids).alias("id"))
+        .distinct()
+    )
+    tasks = sets.count() // TASK_DOCS + 1
+
+    def may_link(task: pa.Table) -> pa.Table:
+        return _may_link(task, percent)
 
-    def compared(rows: pa.Table) -> pa.Table:
-        return _links(rows, percent)
+    def link(task: pa.Table) -> pa.Table:
+        return _link(task, percent)
 
-    links = points.groupBy("area", "pair").applyInArrow(compared, "a long, b long")
-    linked = connected_components(links)
-    return sets.join(linked, sets["first"] == linked["id"], "left").select(
-        sets["id"].alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component", "first").alias("component_id"),
+    near = in_blocks(shared.join(firsts, "id"), ["holders"], "size", BLOCK, tasks)
+    areas = connected_components(near.groupBy("task").applyInArrow(may_link, "a long, b long")).withColumnRenamed("component", "area")
+    sizes = areas.join(sets, "id").groupBy("area").agg(F.sum("n").alias("size"))
+    members = named.join(areas.join(sizes, "area").hint("shuffle_hash"), "id")
+    points = members.mapInArrow(partial(_points, words=words), "id long, area long, size long, shingles binary")
+    linked = connected_components(
+        in_blocks(points, ["area"], "size", AREA_SHINGLES, tasks).groupBy("task").applyInArrow(link, "a long, b long")
+    )
+    return sets.join(linked.withColumnRenamed("id", "_id"), sets["first"] == F.col("_id"), "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
 
 
@@ -83,22 +100,32 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
         yield batch, sequence_hashes(found.hashes(), found.of_text, words)
 
 
-def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    import hashlib
+def _group_counts(shingles: np.ndarray, bits: int = GROUP_BITS) -> np.ndarray:
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
+def _point(shingles: np.ndarray) -> bytes:
+    """Counts by group, one byte each; 255 stands for that many or more."""
+    bits = FINE_BITS if len(shingles) >= FINE_FROM else GROUP_BITS
+    return np.minimum(_group_counts(shingles, bits), 255).astype(np.uint8).tobytes()
 
+
+def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch, sets in _sets(batches, words):
-        digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        yield pa.record_batch(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())],
-            ["id", "n", "digest"],
-        )
+        columns = {
+            "id": batch.column("id"),
+            "n": pa.array([len(s) for s in sets], pa.int64()),
+            "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+            "point": pa.array([_point(s) for s in sets], pa.binary()),
+        }
+        yield pa.record_batch(list(columns.values()), list(columns))
 
 
 def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """The shingles that most documents hold, rarer ones first; counted over all documents.
 
-    A shingle counts where a few documents of one slice share it. The list has
-    a fixed length, so it may travel with the tasks.
+    A shingle counts where documents that are read one after another share it.
+    The list has a fixed length, so it may travel with the tasks.
     """
     counts = texts.mapInArrow(partial(_shared, words=words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toPandas()
@@ -106,10 +133,19 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
+        held.clear()
+        often = counts > 1
+        return pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["key", "n"])
+
     for _, sets in _sets(batches, words):
-        keys, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts > 2
-        yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["key", "n"])
+        held += sets
+        if sum(map(len, held)) > WINDOW:
+            yield counted()
+    yield counted()
 
 
 def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -117,8 +153,7 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
 
     Similar sets share at least ``percent`` hundredths of each, so they meet
     among the first ones left when one less than that many are taken away.
-    A slice names each shingle once, for its smallest id, and links its other
-    documents to that one by a key of their own.
+    Documents of one slice that name the same shingle share a row.
     """
     order = np.argsort(frequent)
     known = frequent[order]
@@ -136,73 +171,150 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
         owners = np.repeat(ids, [len(c) for c in chosen])
         by = np.lexsort((owners, keys))
         keys, owners = keys[by], owners[by]
-        opens = np.ones(len(keys), bool)
-        opens[1:] = keys[1:] != keys[:-1]
-        leaders = owners[opens][np.cumsum(opens) - 1]
-        pairs = np.unique(np.stack((leaders, owners))[:, leaders != owners], axis=1)
-        own = mixed(mixed(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64)).view(np.int64)
-        yield pa.record_batch(
-            [
-                pa.array(np.concatenate((keys[opens].view(np.int64), own, own))),
-                pa.array(np.concatenate((owners[opens], pairs[0], pairs[1]))),
-            ],
-            ["key", "id"],
-        )
+        opens = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
+        counts = np.diff(np.append(opens, len(keys)))
+        later = np.ones(len(keys), bool)
+        later[opens] = False
+        bounds = np.concatenate(([0], np.cumsum(counts - 1))).astype(np.int32)
+        more = pa.ListArray.from_arrays(pa.array(bounds), pa.array(owners[later]), mask=pa.array(counts == 1))
+        holders = np.bitwise_xor.reduceat(mixed(owners.view(np.uint64)), opens) if len(keys) else np.zeros(0, np.uint64)
+        columns = {
+            "key": pa.array(keys[opens].view(np.int64)),
+            "holders": pa.array(holders.view(np.int64)),
+            "id": pa.array(owners[opens]),
+            "more": more,
+        }
+        yield pa.record_batch(list(columns.values()), list(columns))
 
 
 def _points(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch, sets in _sets(batches, words):
-        kept = [batch.column(c) for c in ("id", "area", "blocks")]
-        yield pa.record_batch([*kept, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "area", "blocks", "shingles"])
+        kept = [batch.column(c) for c in ("id", "area", "size")]
+        yield pa.record_batch([*kept, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "area", "size", "shingles"])
 
 
 class CountTree:
-    """An R-tree of one inner level over points that count a set's shingles by group.
+    """An R-tree of one inner level over points: counts of a set's shingles by group.
 
     Points are ordered by size and their largest groups and packed into boxes.
     A box is known by its largest counts and its smallest set.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int):
         self.percent = percent
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
-        self.order = np.lexsort((self.points.argmax(axis=1), self.sizes))
-        cuts = np.arange(0, len(sets), FANOUT)
-        self.boxes = np.maximum.reduceat(self.points[self.order], cuts)
-        self.least = np.minimum.reduceat(self.sizes[self.order], cuts)
-
-    def _may(self, shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
-        """Whether so many shared shingles could reach the similarity."""
-        return shared * (100 + self.percent) >= self.percent * (size + sizes)
-
-    def candidates(self, i: int) -> np.ndarray:
-        """The points that may be similar to point ``i``."""
-        point, size = self.points[i], self.sizes[i]
-        open_boxes = np.flatnonzero(self._may(np.minimum(self.boxes, point).sum(axis=1), size, self.least))
-        at = (open_boxes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-        at = self.order[at[at < len(self.order)]]
-        return at[self._may(np.minimum(self.points[at], point).sum(axis=1), size, self.sizes[at])]
-
-
-def _links(table: pa.Table, percent: int) -> pa.Table:
-    """Links that connect the similar documents of one or two blocks; those already connected are not compared."""
-    rows = table.select(["id", "block", "shingles"]).sort_by("id")
-    ids, blocks = rows["id"].to_numpy(), rows["block"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
-    across = blocks.min() != blocks.max()
-    group = np.arange(len(ids))
-    tree = CountTree(sets, percent)
-    found = []
-    for i in range(len(ids)):
-        near = tree.candidates(i)
-        near = near[(near > i) & ((blocks[near] != blocks[i]) | (not across))]
-        while len(near := near[group[near] != group[i]]):
-            j, near = near[0], near[1:]
-            small, large = (sets[i], sets[j]) if len(sets[i]) < len(sets[j]) else (sets[j], sets[i])
-            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            shared = int((large[at] == small).sum())
-            if shared * 100 >= percent * (len(small) + len(large) - shared):
-                found.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        self.points, self.sizes = points, sizes
+        self.order = np.lexsort((points.argmax(axis=1), self.sizes))
+        cuts = np.arange(0, len(points), FANOUT)
+        self.boxes = np.maximum.reduceat(points[self.order], cuts)
+        self.least = self.sizes[self.order][cuts]
+
+    def _may(self, points: np.ndarray, sizes: np.ndarray, i: int) -> np.ndarray:
+        """Whether the sum of the smaller counts would do for the similarity."""
+        shared = np.minimum(points, self.points[i]).sum(axis=1)
+        return shared * (100 + self.percent) >= self.percent * (sizes + self.sizes[i])
+
+    def candidates(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """The points among those ``wanted`` that may be similar to point ``i``."""
+        places = np.flatnonzero(self._may(self.boxes, self.least, i))[:, None] * FANOUT + np.arange(FANOUT)
+        at = self.order[places[places < len(self.order)]]
+        at = at[wanted[at]]
+        return at[self._may(self.points[at], self.sizes[at], i)]
+
+
+def _connected(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect what ``near(i, wanted)`` finds; what is connected already is not looked for again."""
+    wanted = np.ones(n, bool)
+    for first in range(n):
+        if wanted[first]:
+            wanted[first] = False
+            reached = [first]
+            while reached and wanted.any():
+                i = reached.pop()
+                found = near(i, wanted)
+                wanted[found] = False
+                reached += found.tolist()
+                yield from ((first, j) for j in found.tolist())
+
+
+def _groups(task: pa.Table, group: str) -> tuple[pa.Table, np.ndarray]:
+    """The task's rows in order of their groups and blocks, and where each of these begins, with the end."""
+    task = task.sort_by([(c, "ascending") for c in (group, "pair", "id")])
+    key, pair = task[group].to_numpy(), task["pair"].to_numpy()
+    opens = np.flatnonzero((key[1:] != key[:-1]) | (pair[1:] != pair[:-1])) + 1
+    return task, np.concatenate(([0], opens, [len(key)]))
+
+
+def _pairs(found: list[np.ndarray]) -> pa.Table:
+    pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _may_link(task: pa.Table, percent: int) -> pa.Table:
+    """Links between documents that share a key and may be similar by their points.
+
+    Large sets are compared by fine groups and others by coarse ones. Sets
+    whose size lies near the limit take part in both, so no pair is left out.
+    """
+    task, bounds = _groups(task, "holders")
+    ids, first, which = np.unique(task["id"].to_numpy(), return_index=True, return_inverse=True)
+    sizes = task["n"].to_numpy()[first]
+    packed = task["point"].take(first).to_pylist()
+    coarse = np.zeros((len(ids), 1 << GROUP_BITS), np.int32)
+    fine = np.flatnonzero(sizes >= FINE_FROM)
+    row = np.zeros(len(ids), int)
+    row[fine] = np.arange(len(fine))
+    large = _counts([packed[i] for i in fine], FINE_BITS)
+    coarse[fine] = large.reshape(len(fine), 1 << GROUP_BITS, 1 << (FINE_BITS - GROUP_BITS)).sum(axis=2)
+    others = np.flatnonzero(sizes < FINE_FROM)
+    coarse[others] = _counts([packed[i] for i in others], GROUP_BITS)
+    every = np.arange(len(ids))
+    out, seen = [], set()
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        members = which[start:stop]
+        by_size = (
+            (members[sizes[members] * percent < FINE_FROM * 100], coarse, every),
+            (members[sizes[members] >= FINE_FROM], large, row),
+        )
+        for part, points, at in by_size:
+            if len(part) > 1 and (points is large, part.tobytes()) not in seen:
+                seen.add((points is large, part.tobytes()))
+                tree = CountTree(points[at[part]], sizes[part], percent)
+                links = list(_connected(len(part), tree.candidates))
+                out.append(ids[part[np.array(links, int).reshape(-1, 2)]])
+    return _pairs(out)
+
+
+def _counts(packed: list[bytes], bits: int) -> np.ndarray:
+    counts = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 1 << bits).astype(np.int32)
+    counts[counts == 255] = 1 << 20
+    return counts
+
+
+def _link(task: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the similar documents of each area."""
+    task, bounds = _groups(task, "area")
+    ids, packed = task["id"].to_numpy(), task["shingles"].to_pylist()
+    out = []
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        sets = [np.frombuffer(s, np.uint64) for s in packed[start:stop]]
+        sizes = np.array([len(s) for s in sets])
+        # A shingle that one document has alone is in no overlap, so points need not count it.
+        _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = np.split(holders[which] > 1, np.cumsum(sizes)[:-1])
+        sets = [s[c] for s, c in zip(sets, common)]
+        tree = CountTree(np.array([_group_counts(s) for s in sets]), sizes, percent)
+
+        def similar(i: int, wanted: np.ndarray) -> np.ndarray:
+            near = tree.candidates(i, wanted)
+            shared = np.array([_overlap(sets[i], sets[j]) for j in near], int)
+            return near[shared * (100 + percent) >= percent * (sizes[i] + sizes[near])]
+
+        out.append(ids[start + np.array(list(_connected(len(sets), similar)), int).reshape(-1, 2)])
+    return _pairs(out)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    small, large = (a, b) if len(a) < len(b) else (b, a)
+    if not len(small):
+        return 0
+    return int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())

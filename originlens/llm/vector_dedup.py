@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from originlens.llm.components import connected_components, saved, with_group_minimum
+from originlens.llm.components import connected_components, in_blocks, saved, with_group_minimum
 
 # A pair with cosine 0.95 shares a hash of 16 planes in one of 24 tables with a
 # probability of 0.992, one with 0.98 almost surely.
@@ -56,17 +56,7 @@ def linked_vectors(
     hashed = hashed.select("*", F.posexplode("hashes").alias("table", "hash"))
     buckets = hashed.groupBy("table", "hash").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     tasks = max(1, firsts.count() * tables // TASK_ROWS)
-    own = F.xxhash64("table", "hash", "pair")
-    compared = (
-        hashed.join(buckets, ["table", "hash"])
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("pair", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-        .withColumn("task", F.when(F.col("blocks") > 1, own).otherwise(F.pmod(own, F.lit(tasks))))
-        .withColumn("across", F.col("block") != F.col("other"))
-        .select("task", "table", "hash", "pair", "across", "block", "id", "copies", "vector", "hashes")
-    )
+    compared = in_blocks(hashed.join(buckets, ["table", "hash"]), ["table", "hash"], "size", BLOCK, tasks)
 
     def compare(task: pa.Table) -> pa.Table:
         return _links(task, cosine)
