@@ -31,6 +31,12 @@ _STRETCHES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 REMEMBERED = 700_000
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class BytePairs:
     """A vocabulary of byte strings with their ranks, which are also their ids."""
 
@@ -44,9 +50,7 @@ class BytePairs:
 
     @classmethod
     def from_file(cls, path: str) -> BytePairs:
-        """Read lines of a base64 token and its rank."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return cls(read_ranks(path))
 
     def merged(self, data: bytes) -> list[int]:
         """Encode bytes by merging the neighbours of least rank, as long as there are any."""

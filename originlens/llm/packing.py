@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from originlens.llm.batches import slices
-from originlens.llm.byte_bpe import PATTERN, BytePairs, Remembered
+from originlens.llm.byte_bpe import PATTERN, read_ranks
 
 PIECES = "id long, start long, ids binary, tokens long, sequence_id long, offset long"
 
@@ -137,10 +137,9 @@ def pack_documents(
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(ranks_path: str) -> Remembered:
-    ranks = BytePairs.from_file(ranks_path).ranks
-    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return Remembered(encoding.encode_ordinary)
+def _tokenizer(ranks_path: str) -> tiktoken.Encoding:
+    ranks = read_ranks(ranks_path)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _packed(
@@ -148,11 +147,10 @@ def _packed(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer, packer = _tokenizer(ranks_path), Packer(limits)
     first = TaskContext.get().partitionId() << 40
-    end = np.array([separator], "<i4").tobytes()
     for batch in slices(batches, "text"):
         examples = []
         for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.frombuffer(tokenizer.ids(text or "") + end, "<i4")
+            ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), separator).astype("<u4")
             loss = np.minimum(np.arange(len(ids) + 1, dtype=np.int32), len(ids) - 1)
             examples.append(Example(key, ids, loss))
         yield _piece_batch(packer.add(examples), first)
