@@ -7,6 +7,7 @@ nearly where room is left: the largest dot product of both.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -150,8 +151,9 @@ def _packed(
     for batch in slices(batches, "text"):
         examples = []
         for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), separator).astype("<u4")
-            loss = np.minimum(np.arange(len(ids) + 1, dtype=np.int32), len(ids) - 1)
+            ids = np.array(array("I", [*tokenizer.encode_ordinary(text or ""), separator]), "<u4")
+            loss = np.arange(len(ids) + 1, dtype=np.int32)
+            loss[-1] -= 1
             examples.append(Example(key, ids, loss))
         yield _piece_batch(packer.add(examples), first)
     yield _piece_batch(packer.finish(), first)
