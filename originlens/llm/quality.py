@@ -18,7 +18,7 @@ from originlens.llm.batches import slices, text_bytes
 from originlens.llm.hashing import Words
 
 # Rated documents of each grade that are used for training, at most.
-SAMPLE = 2000
+SAMPLE = 1000
 BUCKETS = 1 << 18
 TAILS = (2, 3)  # last bytes of a word that are features of their own
 REPEATED = BUCKETS  # the word before is the same
