@@ -11,14 +11,14 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from originlens.llm.batches import slices
 
@@ -28,7 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _STRETCHES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # Encoded stretches that a task remembers.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
+ENCODED = "doc_id long, ids array<int>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -156,29 +157,38 @@ class Prefixes:
         return ids_of(self.pairs, self.data, self.last)
 
 
-class Remembered(dict):
-    """Ids of stretches of text as packed 32-bit numbers, computed when first asked for.
+def encode_sorted(pairs: BytePairs, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+    """Each word with its ids, in order, so that a word goes on from the prefix it shares with the one before."""
+    last: list[int] = []
+    before = b""
+    for word in sorted(words):
+        same = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            same += 1
+        del last[same:]
+        yield word, ids_of(pairs, word, last_tokens(pairs, word, last))
+        before = word
 
-    A stretch of several matches of the split pattern is put together from theirs.
-    """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+class Remembered(dict):
+    """Ids of stretches of text as packed 32-bit numbers; new ones are encoded together."""
+
+    def __init__(self, pairs: BytePairs):
         super().__init__()
-        self.encode = encode
+        self.pairs = pairs
 
-    def __missing__(self, stretch: str) -> bytes:
+    def ids(self, texts: list[str]) -> list[bytes]:
+        parts = [stretches(text) for text in texts]
         if len(self) >= REMEMBERED:
             self.clear()
-        matches = _SPLIT.findall(stretch)
-        if len(matches) > 1:
-            packed = b"".join([self[match] for match in matches])
-        else:
-            packed = array("i", self.encode(stretch)).tobytes()
-        self[stretch] = packed
-        return packed
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, stretches(text)))
+        matches = {new: _SPLIT.findall(new) for new in set().union(*parts).difference(self)}
+        words = {match.encode() for found in matches.values() for match in found}
+        encoded = {word: array("i", ids).tobytes() for word, ids in encode_sorted(self.pairs, words)}
+        for new, found in matches.items():
+            self[new] = b"".join([encoded[match.encode()] for match in found])
+        return [b"".join(map(self.__getitem__, part)) for part in parts]
 
 
 def stretches(text: str) -> list[str]:
@@ -189,24 +199,29 @@ def stretches(text: str) -> list[str]:
 @lru_cache(maxsize=2)
 def _loaded(path: str) -> tuple[BytePairs, Remembered]:
     pairs = BytePairs.from_file(path)
-    return pairs, Remembered(pairs.encode)
+    return pairs, Remembered(pairs)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and the ``ids`` of its whole text; null counts as empty.
+def encode_documents(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
+    """One row per document: ``doc_id`` and the ``ids`` of its whole text; null counts as empty.
 
-    ``ranks_path`` is a rank file that every executor can open.
+    ``ranks_path`` is a rank file that every executor can open. With
+    ``decode`` there is a column ``decoded`` too, the bytes that the ids stand for.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(partial(_encoded, ranks_path=ranks_path), "id long, ids array<int>")
-    return found.withColumnRenamed("id", id_col)
+    if not decode:
+        return docs.select("doc_id", "text").mapInArrow(partial(_encoded, ranks_path=ranks_path), ENCODED)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, ranks_path), ranks_path)
+
+    return docs.select("doc_id", "text").mapInArrow(both, f"{ENCODED}, decoded binary")
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
     _, remembered = _loaded(ranks_path)
     for batch in slices(batches, "text"):
-        packed = [remembered.ids(text or "") for text in batch.column("text").to_pylist()]
-        yield pa.record_batch([batch.column("id"), list_column(packed)], ["id", "ids"])
+        packed = remembered.ids([text or "" for text in batch.column("text").to_pylist()])
+        yield pa.record_batch([batch.column("doc_id"), list_column(packed)], ["doc_id", "ids"])
 
 
 def list_column(packed: list[bytes]) -> pa.ListArray:
@@ -216,17 +231,16 @@ def list_column(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
-    """One row per document: its id and the bytes (``decoded``) that its ``ids`` stand for."""
-    return (
-        encoded.select(F.col(id_col).alias("id"), "ids")
-        .mapInArrow(partial(_decoded, ranks_path=ranks_path), "id long, ids array<int>, decoded binary")
-        .withColumnRenamed("id", id_col)
-    )
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """``encoded(doc_id, ids)`` with the bytes (``decoded``) that the ids stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(partial(_decoded, ranks_path=ranks_path), f"{ENCODED}, decoded binary")
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
     pairs, _ = _loaded(ranks_path)
     for batch in batches:
-        texts = [pairs.decode(ids or ()) for ids in batch.column("ids").to_pylist()]
-        yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
+        column = batch.column("ids")
+        tokens = list(map(pairs.tokens.__getitem__, column.flatten().to_numpy().tolist()))
+        ends = np.cumsum(pc.fill_null(column.value_lengths(), 0).to_numpy()).tolist()
+        texts = [b"".join(tokens[a:b]) for a, b in zip([0, *ends], ends)]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])

@@ -6,11 +6,8 @@ Tokenizer files are found in the folder that the environment variable
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,25 +63,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [" ".join(map(str, row)) for row in batch.column("ids").to_pylist()]
-        rows = {
-            "doc_id": batch.column("doc_id"),
-            "n_tokens": batch.column("ids").value_lengths().cast(pa.int64()),
-            "ids_sha256": pa.array([hashlib.sha256(row.encode()).hexdigest() for row in ids], pa.string()),
-            "decoded_sha256": pa.array(
-                [hashlib.sha256(text).hexdigest() for text in batch.column("decoded").to_pylist()], pa.string()
-            ),
-        }
-        yield pa.record_batch(list(rows.values()), list(rows))
-
-
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
-    encoded = byte_bpe.encode_documents(_table(spark, base_dir, "documents"), _ranks())
-    return byte_bpe.decode_documents(encoded, _ranks()).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return byte_bpe.encode_documents(_table(spark, base_dir, "documents"), _ranks(), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
