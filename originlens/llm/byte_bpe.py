@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _STRETCHES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # Encoded stretches that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 ENCODED = "doc_id long, ids array<int>"
 
 
