@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from originlens.functions import classify as cl
-from originlens.functions.periods import HISTORY_END, HISTORY_START, month_start, reference_period
+from originlens.functions.periods import HISTORY_END, HISTORY_START, month_periods, month_start, reference_period
 from originlens.operators import distributions as dist
-from originlens.operators import feed, ledger, metrics
+from originlens.operators import feed, ledger, metrics, monitoring
 from originlens.operators.aggregate import daily_count
 from originlens.operators.extract import (
     WHOLE_HISTORY,
@@ -263,6 +263,21 @@ def store_activity_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.store_churn(_daily(spark, base_dir))
 
 
+def refusal_reason_drift(spark: SparkSession, base_dir: str, margin: str = "0.05") -> DataFrame:
+    """Refusal groups whose share of a partner's refusals moves from month to month."""
+    return monitoring.refusal_drift(_daily(spark, base_dir), margin)
+
+
+def limit_band_approval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval rate and exposure by income band and band of the granted limit."""
+    return monitoring.limit_band_approval(_daily(spark, base_dir))
+
+
+def population_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly shift of score profile, income band and occupation class against 2023."""
+    return monitoring.population_stability(_daily(spark, base_dir))
+
+
 def grain_comparison_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline measures at the load's distinct grain and at proposal grain."""
     src = _src(spark, base_dir)
@@ -314,6 +329,25 @@ def change_feed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(PROPOSALS).parquet(out)
 
 
+def proposal_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every proposal with its validity period, written and read back."""
+    src = _src(spark, base_dir)
+    out = new_run_folder(spark, "proposal-history")
+    feed.proposal_history(src.proposals, src.versions).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def closed_month_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's figures as last published against today's, after all landed changes."""
+    src = _src(spark, base_dir)
+    published = feed.published_proposals(src.proposals, src.versions)
+    current = feed.upsert_proposals(src.proposals, src.versions)
+    months = spark.createDataFrame([(start,) for start, _ in month_periods(HISTORY_START, HISTORY_END)], "mes date")
+    return monitoring.restated_months(
+        history_daily(src.with_proposals(published)), history_daily(src.with_proposals(current)), months
+    )
+
+
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _src(spark, base_dir)
     return feed.status_transitions(src.proposals, src.versions, src.statuses)
@@ -385,6 +419,16 @@ def history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.daily.read()
 
 
+def semantic_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the history, then publish the dashboard's measure table from the stored daily table."""
+    src = _src(spark, base_dir)
+    wh = _warehouse(spark, "measures")
+    jobs.history_backfill(src, wh)
+    path = f"{wh.root}/measures"
+    monitoring.measure_table(wh.daily.read()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill, then compare stored staging and daily tables day by day (audit rows stored)."""
     src = _src(spark, base_dir)
