@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from originlens.operators.metrics import WEIGHT, performance, with_limit, with_outcome
-from originlens.sources.tables import bounded_broadcast
 
 PROFILE = ("classe_profissional", "faixa_renda")
 
@@ -107,41 +106,38 @@ def approx_quartiles(df: DataFrame, by: Sequence[str], value: str, accuracy: int
     return agg.select(*by, "linhas", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
 
 
-def global_rank(df: DataFrame, value: str, buckets: int = 64, relative_error: float = 0.001) -> DataFrame:
+# Buckets for each doubling of a ranked value.
+BUCKETS_PER_DOUBLING = 16
+
+
+def global_rank(df: DataFrame, value: str) -> DataFrame:
     """Add ``posicao``: rank of ``value`` descending over all rows (ties share a rank, gaps follow; NULL last).
 
     Rows first collapse to one row per distinct value with its row count, so a
-    value shared by very many rows is a single row from then on. The distinct
-    values are cut into ranges from approximate quantiles (a bounded list of
-    boundaries); inside a range each value's rank is one plus the rows above
-    it in the range, offset by the rows of all higher ranges. Ranks join back
-    to the rows by value (NULL matching NULL).
+    value shared by very many rows is a single row from then on. Each value's
+    rank inside its bucket is offset by the rows of all higher buckets. The
+    buckets are a fixed function of the value (a few per cent wide), so no
+    pass over the data has to find their bounds. Ranks join back to the rows
+    by value (NULL matching NULL).
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted({b for b in counts.approxQuantile(value, probs, relative_error) if b is not None})
     v = F.col(value).cast("double")
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < v))
-    else:
-        bucket = F.lit(0)
-    tagged = counts.withColumn("_rank_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(bucket))
+    size = F.floor(F.log2(F.abs(v) + 1) * BUCKETS_PER_DOUBLING)
+    tagged = counts.withColumn("_rank_bucket", F.when(v < 0, -size).otherwise(size))
     sizes = tagged.groupBy("_rank_bucket").agg(F.sum("_n").alias("_bn"))
-    higher = Window.orderBy(F.desc("_rank_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = Window.orderBy(F.desc_nulls_last("_rank_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         F.col("_rank_bucket").alias("_ob"), F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_offset")
     )
     above = Window.partitionBy("_rank_bucket").orderBy(F.col(value).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranked = (
+    ranks = (
         tagged.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0)))
-        .join(offsets, F.col("_rank_bucket") == F.col("_ob"), "inner")
+        .join(offsets, F.col("_rank_bucket").eqNullSafe(F.col("_ob")))
         .select(F.col(value).alias("_rank_value"), (F.col("_offset") + F.col("_above") + 1).cast("int").alias("posicao"))
     )
-    ranks = bounded_broadcast(ranked)
-    joined = df.join(ranks, df[value].eqNullSafe(F.col("_rank_value")), "left")
-    return joined.drop("_rank_value")
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value"))).drop("_rank_value")
 
 
 def store_performance(daily: DataFrame) -> DataFrame:

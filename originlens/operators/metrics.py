@@ -348,20 +348,18 @@ def refusal_group_by_profile(daily: DataFrame) -> DataFrame:
     return refusal_mix(daily, by=["classe_profissional", "faixa_renda"])
 
 
-def dense_top_k(df: DataFrame, by: Sequence[str], value: str, k: int, key: str, spread: int = 64) -> DataFrame:
+def dense_top_k(df: DataFrame, by: Sequence[str], value: str, k: int) -> DataFrame:
     """Rows whose ``value`` is among the ``k`` largest distinct values of their ``by`` group.
 
-    ``posicao`` is the dense rank (descending) within the group. The rank runs
-    in two rounds so that no single task holds a whole group: first inside
-    ``spread`` hash slices of ``key`` per group, keeping local dense ranks up
-    to ``k`` (a row in the group's top ``k`` values is in its slice's top ``k``
-    too), then over those candidates only.
+    ``posicao`` is the dense rank (descending) within the group. Only the
+    distinct values are ranked, so tied rows cost the window nothing however
+    many there are; counts that differ add up fast, so there are few of them.
     """
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(spread)))
-    local = F.dense_rank().over(Window.partitionBy(*by, "_slice").orderBy(F.desc(value)))
-    candidates = sliced.withColumn("_local", local).where(F.col("_local") <= k).drop("_slice", "_local")
     rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    return candidates.withColumn("posicao", rank).where(F.col("posicao") <= k)
+    top = df.select(*by, value).distinct().withColumn("posicao", rank).where(F.col("posicao") <= k)
+    top = top.withColumnsRenamed({c: f"_top_{c}" for c in (*by, value)})
+    same = [F.col(c).eqNullSafe(F.col(f"_top_{c}")) for c in (*by, value)]
+    return df.join(top, same).select(*df.columns, "posicao")
 
 
 def refusal_ranking(daily: DataFrame, k: int = 10, by: Sequence[str] = ("id_agente_originador",)) -> DataFrame:
@@ -373,7 +371,7 @@ def refusal_ranking(daily: DataFrame, k: int = 10, by: Sequence[str] = ("id_agen
         .groupBy(*by, "descricao_motivo_recusa")
         .agg(wsum().alias("recusas"))
     )
-    return dense_top_k(agg, by, "recusas", k, key="descricao_motivo_recusa")
+    return dense_top_k(agg, by, "recusas", k)
 
 
 # --- socio-economic profile -------------------------------------------------------------
@@ -475,7 +473,7 @@ def store_month_topk(daily: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(month_start("data_emissao").alias("mes"), "id_lojista")
         .agg(wsum().alias("aprovadas"))
     )
-    return dense_top_k(agg, ["mes"], "aprovadas", k, key="id_lojista")
+    return dense_top_k(agg, ["mes"], "aprovadas", k)
 
 
 def store_churn(daily: DataFrame, by: Sequence[str] = ("id_agente_originador",)) -> DataFrame:
