@@ -13,7 +13,6 @@ column types.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,10 +93,7 @@ def validate_sources(src: Sources, quarantine_dir: str | None = None) -> DataFra
         if quarantine_dir is not None:
             path = f"{quarantine_dir.rstrip('/')}/{table}"
             tagged.write.mode("overwrite").partitionBy("verificacao", "coluna").parquet(path)
-            try:
-                tagged = spark.read.parquet(path)
-            except AnalysisException:
-                continue
+            tagged = spark.read.schema(tagged.schema).parquet(path)
         for r in tagged.groupBy("verificacao", "coluna").count().collect():
             found[(table, r["verificacao"], r["coluna"])] = r["count"]
     counts = [(t, c, col, found.get((t, c, col), 0)) for t, c, col, _ in checks]
