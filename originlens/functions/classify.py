@@ -6,6 +6,7 @@ whole-stage codegen; none needs a Python UDF.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -107,9 +108,9 @@ def outcome(code: Column | str, mapping: dict[str, str] | None = None) -> Column
     return F.coalesce(F.create_map(*pairs)[_col(code)], F.lit(UNKNOWN_OUTCOME))
 
 
-# Accented upper-case letters and the base letter each folds to.
-ACCENTED = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
-UNACCENTED = "AAAAAAEEEEIIIIOOOOOUUUUCNY"
+# Every upper-case Latin letter that Unicode writes as a base letter with marks, and that base letter.
+_BASES = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x1F00) if chr(c).isupper()}
+ACCENTED, UNACCENTED = map("".join, zip(*[(c, b) for c, b in _BASES.items() if c != b and b.isascii()]))
 
 
 def fold_upper(c: Column | str) -> Column:

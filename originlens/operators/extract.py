@@ -16,8 +16,9 @@ The flow mirrors the daily load:
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from originlens.functions.classify import income_band, occupation_class
@@ -50,6 +51,36 @@ def filter_proposals(
     )
 
 
+def narrow_satellites(
+    src: Sources, periods: Iterable[Period] = WHOLE_HISTORY, partners: Sequence[str] = PARTNERS
+) -> Sources:
+    """``src`` with satellites cut to the id range of the proposals in ``periods``.
+
+    Ids grow with time, so a month's proposals lie close together and the
+    Parquet scan skips the rest of both satellites. Satellite rows outside the
+    range belong to none of these proposals.
+    """
+    ids = filter_proposals(src.proposals, periods, partners).agg(F.min("proposta_id"), F.max("proposta_id")).first()
+    near = F.col("proposta_id").between(*[F.lit(i).cast("bigint") for i in ids])
+    return replace(src, occupations=src.occupations.where(near), scores=src.scores.where(near))
+
+
+def joined_row_counts(
+    src: Sources, by: Column, periods: Iterable[Period] = WHOLE_HISTORY, partners: Sequence[str] = PARTNERS
+) -> DataFrame:
+    """Rows that ``enrich`` gives per ``by`` (``linhas_juntadas``), without building them.
+
+    A proposal gives one row for each pair of its satellite rows, and a side
+    without rows counts as one.
+    """
+    rows = filter_proposals(src.proposals, periods, partners)
+    for name, satellite in (("_occupations", src.occupations), ("_scores", src.scores)):
+        sizes = satellite.groupBy("proposta_id").agg(F.count(F.lit(1)).alias(name))
+        rows = rows.join(sizes.hint("merge"), "proposta_id", "left")
+    pairs = F.coalesce("_occupations", F.lit(1)) * F.coalesce("_scores", F.lit(1))
+    return rows.groupBy(by).agg(F.sum(pairs).cast("bigint").alias("linhas_juntadas"))
+
+
 def _lookups(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     st = src.lookup("statuses").select(
         F.col("id").alias("_status_key"),

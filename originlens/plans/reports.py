@@ -434,10 +434,7 @@ def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _src(spark, base_dir)
     wh = _warehouse(spark, "reconcile")
     jobs.history_backfill(src, wh)
-    audit = jobs.reconcile(wh.staging.read(), wh.daily.read())
-    path = f"{wh.root}/reconciliation"
-    audit.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return jobs.store_reconciliation(wh)
 
 
 def ledger_catch_up_load(spark: SparkSession, base_dir: str) -> DataFrame:

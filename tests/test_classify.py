@@ -121,3 +121,10 @@ def test_refusal_group(spark):
 )
 def test_outcome(spark, code, expected):
     assert _one_column(spark, [code], cl.outcome) == [expected]
+
+
+def test_refusal_group_folds_every_accented_latin_letter(spark):
+    texts = ["ŠCŌRĚ", "bũřęaŭ", "Pontuação", "ṘẼṆḌẠ"]
+    assert _one_column(spark, texts, cl.refusal_group) == [
+        "SCORE", "RESTRICAO EM BUREAU", "SCORE", "RENDA INCOMPATIVEL",
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from originlens.operators import feed
 from originlens.operators.aggregate import daily_count
-from originlens.operators.extract import WHOLE_HISTORY, classified_extract
+from originlens.operators.extract import WHOLE_HISTORY, classified_extract, narrow_satellites
 from originlens.plans import jobs
 from originlens.sources.tables import load_sources
 from tests.conftest import assert_same_rows
@@ -76,3 +76,22 @@ def test_stop_between_writes_is_repaired_by_retry(spark, loaded, tmp_path):
     assert jobs.has_success(wh.read_ledger(), run_date)
     period = [(dt.date(2024, 12, 1), dt.date(2024, 12, 31))]
     assert_same_rows(wh.daily.read().collect(), daily_count(classified_extract(src, period)).collect())
+
+
+def test_a_load_of_two_months_keeps_the_row_counts_of_each(spark, loaded, tmp_path):
+    src, _ = loaded
+    wh = jobs.open_warehouse(spark, str(tmp_path / "wh"))
+    months = [(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (dt.date(2024, 2, 1), dt.date(2024, 2, 29))]
+    jobs.load_periods(src, wh, months, [dt.date(2024, 2, 1), dt.date(2024, 3, 1)])
+    audit = {(r.periodo_inicio, r.periodo_fim): (r.linhas_staging, r.linhas_diario) for r in wh.audit.read().collect()}
+    assert audit == {m: (wh.staging.read([m]).count(), wh.daily.read([m]).count()) for m in months}
+    assert all(staged and grouped for staged, grouped in audit.values())
+
+
+def test_a_month_reads_only_its_id_range_of_both_satellites(loaded):
+    src, _ = loaded
+    month = [(dt.date(2024, 1, 1), dt.date(2024, 1, 31))]
+    near = narrow_satellites(src, month)
+    assert near.occupations.count() < src.occupations.count() / 2
+    assert near.scores.count() < src.scores.count() / 2
+    assert_same_rows(classified_extract(near, month).collect(), classified_extract(src, month).collect())
