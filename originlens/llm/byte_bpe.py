@@ -12,7 +12,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,11 @@ class BytePairs:
     def from_file(cls, path: str) -> BytePairs:
         return cls(read_ranks(path))
 
+    @cached_property
+    def column(self) -> pa.Array:
+        """The token of each id."""
+        return pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.binary())
+
     def merged(self, data: bytes) -> list[int]:
         """Encode bytes by merging the neighbours of least rank, as long as there are any."""
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -240,7 +245,13 @@ def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.
     pairs, _ = _loaded(ranks_path)
     for batch in batches:
         column = batch.column("ids")
-        tokens = list(map(pairs.tokens.__getitem__, column.flatten().to_numpy().tolist()))
-        ends = np.cumsum(pc.fill_null(column.value_lengths(), 0).to_numpy()).tolist()
-        texts = [b"".join(tokens[a:b]) for a, b in zip([0, *ends], ends)]
-        yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+        tokens = pairs.column.take(column.flatten())
+        if tokens.null_count:
+            raise KeyError("an id without a token")
+        # The tokens lie side by side in one buffer: a text is what lies between its first and its last.
+        ends = np.cumsum(pc.fill_null(column.value_lengths(), 0).to_numpy(zero_copy_only=False))
+        _, bounds, data = tokens.buffers()
+        bounds = np.frombuffer(bounds, np.int32) if len(tokens) else np.zeros(1, np.int32)
+        bounds = np.ascontiguousarray(bounds[np.concatenate([[0], ends]).astype(np.int64)])
+        texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+        yield pa.record_batch([*batch.columns, texts], ["doc_id", "ids", "decoded"])
