@@ -1,44 +1,110 @@
 """Lines that recur across documents up to variable fields, in Spark expressions only.
 
 Lines are parsed like log messages, by a tree of fixed depth: first the number
-of tokens, then the leading tokens, then the template of the rest. Numbers are
-variable in every template. In longer lines one stretch of tokens after the
-leading ones may vary too.
+of tokens, then some leading tokens, then the share of tokens that equal those
+of the leaf's first line. Numbers are variable in every line. In longer lines
+any other token may vary too, so a line leads to several leaves, each by tokens
+of other places.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from originlens.llm.components import SPREAD, saved
+from originlens.sources.tables import bounded_broadcast
 
 MIN_DOCS = 5
 # Lines with fewer tokens recur by chance once a word in them may vary.
 VARIABLE_FROM = 8
+# Least share of equal tokens in lines of one template.
+EQUAL = 0.7
+# A line is cut into eight parts, and each leaf takes a token of four of them.
+# For any three parts there is a leaf without them, so two lines that differ in
+# three places always meet.
+PARTS = 8
+LEAVES = [parts for parts in combinations(range(PARTS), 4) if parts[0] ^ parts[1] ^ parts[2] ^ parts[3] == 0]
+# Leaves with enough documents are sent to all tasks up to this number.
+SENT_LEAVES = 1_000_000
 
 
-def line_templates(line: Column) -> Column:
-    """Hashes of the templates a line belongs to; a blank line has none.
+def parsed_line(line: Column) -> Column:
+    """``template``, a hash of the line up to numbers, and ``marks``, a byte for each token of a longer line.
 
-    The first template varies in numbers only. In each of the others one of the
-    last three quarters of the tokens may hold anything.
+    A blank line has neither.
     """
     tokens = F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " ")
 
-    def templates(tokens: Column) -> Column:
-        count = F.size(tokens)
-        quarter = F.floor(count / 4).cast("int")
-        exact = F.array(F.xxhash64(count, tokens))
-        varied = [
-            F.xxhash64(count, F.lit(k), F.slice(tokens, 1, quarter * k), F.slice(tokens, quarter * (k + 1) + 1, count))
-            for k in (1, 2, 3)
-        ]
-        return F.when(count >= VARIABLE_FROM, F.concat(exact, F.array(*varied))).otherwise(exact)
+    def parsed(tokens: Column) -> Column:
+        marks = F.transform(tokens, lambda token: (F.pmod(F.hash(token), F.lit(256)) - 128).cast("tinyint"))
+        return F.struct(
+            F.when(F.trim(line) != "", F.xxhash64(F.size(tokens), tokens)).alias("template"),
+            F.when(F.size(tokens) >= VARIABLE_FROM, marks).alias("marks"),
+        )
+
+    # A list of one, so that the tokens are split once.
+    return F.get(F.transform(F.array(tokens), parsed), F.lit(0))
+
+
+def _leaves() -> Column:
+    """Hashes of the leaves that a line with ``marks`` leads to."""
+
+    def mark(leaf: int, part: int) -> Column:
+        start, end = (f"size(marks) * {p} div {PARTS}" for p in (part, part + 1))
+        return F.expr(f"get(marks, cast({start} + {7919 * leaf + 104729 * part} % ({end} - {start}) as int))")
+
+    return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *[mark(k, p) for p in parts]) for k, parts in enumerate(LEAVES)])
+
+
+def _in_shares(df: DataFrame) -> DataFrame:
+    """Each row once per share, to be joined by several tasks with what most documents hold."""
+    return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+
+
+def _share() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("share")
+
+
+def _equal_lines(marked: DataFrame, min_docs: int) -> DataFrame:
+    """``(doc_id, line)`` of the lines whose template has the same tokens and is in an earlier document."""
+    lines = marked.select("doc_id", _share(), F.posexplode("lines.template").alias("line", "template")).filter("template is not null")
+    recurring = (
+        marked.select("doc_id", F.explode(F.array_distinct("lines.template")).alias("template"))
+        .filter("template is not null")
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
+        .filter(F.col("docs") >= min_docs)
+        .select("template", "first")
+    )
+    return lines.join(_in_shares(recurring), ["template", "share"]).filter("doc_id <> first").select("doc_id", "line")
+
 
-    # A list of one, so that the tokens are split once for all templates.
-    found = F.get(F.transform(F.array(tokens), templates), F.lit(0))
-    return F.when(F.trim(line) == "", F.array().cast("array<bigint>")).otherwise(found)
+def _similar_lines(marked: DataFrame, min_docs: int) -> DataFrame:
+    """``(doc_id, line)`` of the lines that equal an earlier document's in most tokens, as those of enough documents do."""
+    lines = marked.select("doc_id", F.posexplode("lines.marks").alias("line", "marks")).filter("marks is not null")
+    led = lines.select("doc_id", "line", F.explode(_leaves()).alias("leaf"))
+    full = saved(
+        led.groupBy("leaf")
+        .agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("first"))
+        .filter(F.col("held") >= min_docs)
+        .select("leaf", "first")
+    )
+    sent = bounded_broadcast(full, SENT_LEAVES)
+    met = saved(led.join(sent, "leaf").join(lines, ["doc_id", "line"]).select("leaf", "first", "doc_id", "line", "marks", _share()))
+    model = met.filter("doc_id = first").groupBy("leaf").agg(F.min("marks").alias("model"))
+    equal = F.size(F.filter(F.zip_with("marks", "model", lambda a, b: a == b), lambda same: same))
+    alike = saved(
+        met.join(_in_shares(model), ["leaf", "share"])
+        .filter(equal >= EQUAL * F.size("marks"))
+        .select("leaf", "share", "first", "doc_id", "line")
+    )
+    recurring = (
+        alike.select("leaf", "doc_id").distinct().groupBy("leaf").count().filter(F.col("count") >= min_docs).select("leaf")
+    )
+    return alike.join(_in_shares(recurring), ["leaf", "share"]).filter("doc_id <> first").select("doc_id", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -51,22 +117,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lines = F.split("text", "\n")
-    marked = saved(texts.select("doc_id", F.transform(lines, line_templates).alias("templates")).filter("doc_id is not null"))
-    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    recurring = (
-        marked.select("doc_id", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
-        .filter(F.col("docs") >= min_docs)
-        .select("template", "first", shares.alias("share"))
-    )
-    # A template that most documents hold is spread over several tasks.
+    marked = saved(texts.select("doc_id", F.transform(lines, parsed_line).alias("lines")).filter("doc_id is not null"))
     dropped = (
-        marked.select("doc_id", F.posexplode("templates").alias("line", "of_line"))
-        .select("doc_id", "line", F.explode("of_line").alias("template"))
-        .withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-        .join(recurring, ["template", "share"])
-        .filter("doc_id <> first")
+        _equal_lines(marked, min_docs)
+        .union(_similar_lines(marked, min_docs))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("dropped"))
     )

@@ -75,6 +75,14 @@ def test_recurring_lines_stay_once(spark):
     assert template_lines.drop_recurring_lines(docs_of(spark, [])).count() == 0
 
 
+def test_lines_with_variable_words_in_several_places_stay_once(spark):
+    # Made-up notices; the first word, one in the middle and the last change.
+    rows = [f"{w}x has sent {w}y a new message from the host named {w}z" for w in "abcdef"]
+    other = "nobody has sent anything at all since the old host went away"
+    texts = {r.doc_id: r.text for r in template_lines.drop_recurring_lines(docs_of(spark, [*rows, other])).collect()}
+    assert texts == {0: rows[0], **dict.fromkeys(range(1, 6), ""), 6: other}
+
+
 def test_encoding_matches_the_public_tokenizer_and_decodes(spark, ranks_path):
     ranks = byte_bpe.read_ranks(ranks_path)
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
