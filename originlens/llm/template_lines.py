@@ -18,6 +18,9 @@ from originlens.llm.components import SPREAD, saved
 from originlens.sources.tables import bounded_broadcast
 
 MIN_DOCS = 5
+# Lines with so many tokens don't recur by chance, so an exact copy in a second document counts.
+LONG_FROM = 50
+COPY_DOCS = 2
 # Lines with fewer tokens recur by chance once a word in them may vary.
 VARIABLE_FROM = 8
 # Least share of equal tokens in lines of one template.
@@ -32,9 +35,10 @@ SENT_LEAVES = 1_000_000
 
 
 def parsed_line(line: Column) -> Column:
-    """``template``, a hash of the line up to numbers, and ``marks``, a byte for each token of a longer line.
+    """Hashes of the line up to numbers (``template``) and, if it is long, as it stands (``copy``).
 
-    A blank line has neither.
+    ``marks`` has a byte for each token of a line in which words may vary. A
+    blank line has none of them.
     """
     tokens = F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " ")
 
@@ -42,6 +46,7 @@ def parsed_line(line: Column) -> Column:
         marks = F.transform(tokens, lambda token: (F.pmod(F.hash(token), F.lit(256)) - 128).cast("tinyint"))
         return F.struct(
             F.when(F.trim(line) != "", F.xxhash64(F.size(tokens), tokens)).alias("template"),
+            F.when(F.size(tokens) >= LONG_FROM, F.xxhash64(F.trim(line))).alias("copy"),
             F.when(F.size(tokens) >= VARIABLE_FROM, marks).alias("marks"),
         )
 
@@ -68,18 +73,18 @@ def _share() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("share")
 
 
-def _equal_lines(marked: DataFrame, min_docs: int) -> DataFrame:
-    """``(doc_id, line)`` of the lines whose template has the same tokens and is in an earlier document."""
-    lines = marked.select("doc_id", _share(), F.posexplode("lines.template").alias("line", "template")).filter("template is not null")
+def _equal_lines(marked: DataFrame, field: str, min_docs: int) -> DataFrame:
+    """``(doc_id, line)`` of the lines whose hash in ``field`` enough documents hold, an earlier one among them."""
+    lines = marked.select("doc_id", _share(), F.posexplode(f"lines.{field}").alias("line", "hash")).filter("hash is not null")
     recurring = (
-        marked.select("doc_id", F.explode(F.array_distinct("lines.template")).alias("template"))
-        .filter("template is not null")
-        .groupBy("template")
+        marked.select("doc_id", F.explode(F.array_distinct(f"lines.{field}")).alias("hash"))
+        .filter("hash is not null")
+        .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
         .filter(F.col("docs") >= min_docs)
-        .select("template", "first")
+        .select("hash", "first")
     )
-    return lines.join(_in_shares(recurring), ["template", "share"]).filter("doc_id <> first").select("doc_id", "line")
+    return lines.join(_in_shares(recurring), ["hash", "share"]).filter("doc_id <> first").select("doc_id", "line")
 
 
 def _similar_lines(marked: DataFrame, min_docs: int) -> DataFrame:
@@ -110,8 +115,9 @@ def _similar_lines(marked: DataFrame, min_docs: int) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
-    A template recurs when at least ``min_docs`` documents hold it. Its lines
-    stay in the document of smallest id and go from all others. A null text
+    A template recurs when at least ``min_docs`` documents hold it, a long line
+    that is the same to the letter already when two do. Its lines stay in the
+    document of smallest id and go from all others. A null text
     counts as empty, and a text of which no line is left becomes empty. Rows
     that repeat an id lose the same lines; rows without an id lose none.
     """
@@ -119,7 +125,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     lines = F.split("text", "\n")
     marked = saved(texts.select("doc_id", F.transform(lines, parsed_line).alias("lines")).filter("doc_id is not null"))
     dropped = (
-        _equal_lines(marked, min_docs)
+        _equal_lines(marked, "template", min_docs)
+        .union(_equal_lines(marked, "copy", min(COPY_DOCS, min_docs)))
         .union(_similar_lines(marked, min_docs))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("dropped"))

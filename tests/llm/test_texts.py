@@ -83,6 +83,14 @@ def test_lines_with_variable_words_in_several_places_stay_once(spark):
     assert texts == {0: rows[0], **dict.fromkeys(range(1, 6), ""), 6: other}
 
 
+def test_long_copied_lines_stay_once_from_two_documents_on(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxy")
+    short = "a short line that two documents hold"
+    rows = [f"{passage}\n{short}", f"{short}\n{passage}", passage.replace("cu", "other")]
+    texts = {r.doc_id: r.text for r in template_lines.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert texts == {0: rows[0], 1: short, 2: rows[2]}
+
+
 def test_encoding_matches_the_public_tokenizer_and_decodes(spark, ranks_path):
     ranks = byte_bpe.read_ranks(ranks_path)
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
