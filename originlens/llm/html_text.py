@@ -24,7 +24,7 @@ DROPPED = frozenset(
     "script style noscript template head title nav footer aside form button select textarea input label fieldset "
     "iframe object embed svg canvas audio video menu dialog".split()
 )
-# Words of a class, id or role that mark such parts on any element.
+# Words of a class, id or role that mark such parts on any element, unless it is a wrapper around the article.
 DROPPED_NAMES = frozenset(
     "ad ads adslot advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner "
     "sidebar complementary menu nav navbar navigation breadcrumb breadcrumbs pagination toolbar search "
@@ -92,11 +92,14 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["body"], [-1]
+        self.named: set[int] = set()  # elements whose names say that they don't hold the article
         self.texts: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]  # -1 for elements that are left out
         self.count: Counter[str] = Counter()  # open elements by tag, so that deep pages need no search
         self.feed(html)
         self.close()
+        if self.named:
+            self._leave_out_named()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_before(tag)
@@ -110,6 +113,8 @@ class PageTree(HTMLParser):
             node = len(self.tags)
             self.tags.append(tag)
             self.parents.append(parent)
+            if self._is_named(tag, attrs):
+                self.named.add(node)
         if tag not in VOID:
             self.open.append((tag, node))
             self.count[tag] += 1
@@ -146,18 +151,56 @@ class PageTree(HTMLParser):
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
-        within = any(self.count[t] for t in WHOLE)
+        within = self._within_whole()
+        if tag in WHOLE and not within:
+            return False
+        return any(name == "hidden" for name, _ in attrs) or (tag == "header" and not within)
+
+    def _is_named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        within = self._within_whole()
         if tag in WHOLE and not within:
             return False
         names: set[str] = set()
         for name, value in attrs:
-            if name == "hidden":
-                return True
             if name in ("class", "id", "role") and value:
                 names.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
-        if names & DROPPED_NAMES:
-            return True
-        return (tag == "header" or bool(names & HEADER_NAMES)) and not within
+        return bool(names & DROPPED_NAMES) or (bool(names & HEADER_NAMES) and not within)
+
+    def _within_whole(self) -> bool:
+        return any(self.count[t] for t in WHOLE)
+
+    def _leave_out_named(self) -> None:
+        """Take out the named elements but those around the article.
+
+        Such a wrapper holds the page's longest article or main element or a
+        first heading or, on a page without article and main, most of the text.
+        """
+        n = len(self.tags)
+        chars, whole, heading = [0] * n, [False] * n, [tag == "h1" for tag in self.tags]
+        for node, text in self.texts:
+            chars[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            heading[self.parents[i]] |= heading[i]
+        for i in range(1, n):
+            whole[i] = self.tags[i] in WHOLE or whole[self.parents[i]]
+        outermost = [i for i in range(1, n) if whole[i] and not whole[self.parents[i]]]
+        around = set()
+        if outermost:
+            i = max(outermost, key=chars.__getitem__)
+            while i:
+                i = self.parents[i]
+                around.add(i)
+        new = [0] + [-1] * (n - 1)
+        tags, parents = self.tags[:1], self.parents[:1]
+        for i in range(1, n):
+            most = not outermost and 2 * chars[i] > chars[0]
+            if new[self.parents[i]] >= 0 and (i not in self.named or i in around or heading[i] or most):
+                new[i] = len(tags)
+                tags.append(self.tags[i])
+                parents.append(new[self.parents[i]])
+        self.tags, self.parents = tags, parents
+        self.texts = [(new[node], text) for node, text in self.texts if new[node] >= 0]
 
 
 def densities(tree: PageTree) -> list[float]:

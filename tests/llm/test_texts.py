@@ -39,6 +39,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert texts == {i: (t, len(t)) for i, t in {1: article, 2: "", 3: "", 4: "only <text", 5: "deep"}.items()}
 
 
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<h1>Head</h1><div>{}</div>", "<div>{}</div>"])
+def test_main_text_stays_in_wrappers_named_after_other_parts(inner):
+    text = "The article says what happened, and it says so at some length."
+    comments = "<div id='comments'><article>A reader disagrees.</article></div>" if "article" in inner else ""
+    page = f"""<div class="layout has-sidebar"><div class="post no-comments">{inner.format(f"<p>{text}</p>")}</div>
+    <div class="sidebar"><p>Other things to read.</p></div>{comments}</div><div class="cookie-notice">We use cookies.</div>"""
+    assert html_text.main_text(page) == ("Head " if "h1" in inner else "") + text
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns; some say control strings of chat templates.
     rows = [
