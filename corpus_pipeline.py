@@ -8,6 +8,7 @@ next, so a lost executor or a failed stage costs no earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from originlens.llm import queries
 from originlens.llm.chunk_dedup import exact_duplicates
@@ -33,13 +34,19 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).filter("kept"))
+    """One row of each group of equal texts, with or without an id."""
+    digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\t-\\r ]+", " "), 256)
+    kept = exact_duplicates(docs).filter("kept").select(F.concat_ws(" ", "doc_id", "text_sha256").alias("_row"))
+    rows = docs.withColumn("_row", F.concat_ws(" ", "doc_id", digest))
+    # Rows that repeat an id and its text have the same key.
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return _only(docs, similar_documents(docs).filter("doc_id = component_id"))
+    """One document of each group of similar ones; those without an id belong to no group and stay."""
+    kept = similar_documents(docs).filter("doc_id = component_id").select("doc_id")
+    named = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    return named.union(docs.filter("doc_id is null"))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +54,6 @@ def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return queries.packed(docs)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
-
-
 STAGES = [
     ("quality", good_documents),
     ("toxicity", harmless_documents),

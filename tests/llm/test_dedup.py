@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from originlens.llm import chunk_dedup, ngram_join, vector_dedup
 from originlens.llm.components import connected_components
 
@@ -115,6 +116,17 @@ def test_components_of_a_long_chain_and_of_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_stages_keep_rows_without_id_and_one_of_repeated_rows(spark):
+    same, alone, other = "said  twice", "said without an id", "another text"
+    rows = [(1, same), (1, same), (2, "said twice"), (None, same), (None, alone), (None, alone), (3, other), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = [(1, same), (3, None), (3, other), (None, alone)]
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(expected, key=str)
+    dissimilar = corpus_pipeline.dissimilar_documents(spark, distinct, "")
+    assert sorted(map(tuple, dissimilar.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, vectors = spark.createDataFrame([], DOCS), spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert chunk_dedup.exact_duplicates(docs).count() == 0
