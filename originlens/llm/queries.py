@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from originlens.llm import byte_bpe, chunk_dedup, html_text, ngram_join, packing, quality, template_lines, toxicity, vector_dedup
+from originlens.llm import (
+    byte_bpe,
+    chunk_dedup,
+    html_text,
+    ngram_join,
+    packing,
+    personal_data,
+    plane_clusters,
+    quality,
+    template_lines,
+    toxicity,
+    vector_dedup,
+)
 
 # Ratings: 0 is poor, 1 is well written but toxic, 2 is good.
 USABLE = 1
@@ -104,3 +116,23 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of five-word shingles and component of every document."""
     return ngram_join.similar_documents(_table(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: how many of each kind the rules find, and where all of it lies."""
+    rows = personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        for kind, name in enumerate(personal_data.KINDS)
+    ]
+    return rows.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.joined_spans(F.col("base")), 256).alias("base_sha256"),
+        personal_data.joined_spans(F.concat("base", "found")).alias("spans"),
+    )
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster and distance of every vector of 64 components."""
+    return plane_clusters.cluster_vectors(_table(spark, base_dir, "embeddings"))
