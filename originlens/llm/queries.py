@@ -121,9 +121,10 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: how many of each kind the rules find, and where all of it lies."""
     rows = personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+    others = [F.array_remove("base.kind", kind) for kind in range(len(personal_data.KINDS))]
     counts = [
-        F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(personal_data.KINDS)
+        (F.size("base") - F.size(rest)).cast("long").alias(f"n_{name}")
+        for name, rest in zip(personal_data.KINDS, others)
     ]
     return rows.select(
         "doc_id",
