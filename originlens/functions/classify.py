@@ -52,10 +52,11 @@ def occupation_class(
     """Upper-case the typed occupation and keep it only if it is a known class.
 
     Accents and surrounding spaces are kept, so 'Autônomo' or 'EMPREGADO '
-    fall into ``other``; NULL does too.
+    fall into ``other``; NULL does too. Each letter stays one letter: a text
+    that only grows into a class, as a ligature does, is not that class.
     """
     up = F.upper(_col(c))
-    return F.when(up.isin(*classes), up).otherwise(F.lit(other))
+    return F.when(up.isin(*classes) & (F.length(up) == F.length(_col(c))), up).otherwise(F.lit(other))
 
 
 def parse_income(c: Column | str) -> Column:

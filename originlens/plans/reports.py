@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from originlens.functions import classify as cl
 from originlens.functions.periods import HISTORY_END, HISTORY_START, month_periods, month_start, reference_period
 from originlens.operators import distributions as dist
-from originlens.operators import feed, ledger, metrics, monitoring
+from originlens.operators import feed, ledger, lifecycle, metrics, monitoring
 from originlens.operators.aggregate import daily_count
 from originlens.operators.extract import (
     WHOLE_HISTORY,
@@ -348,6 +348,18 @@ def closed_month_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def open_proposal_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposals waiting for a decision at the end of each day, by review phase."""
+    src = _src(spark, base_dir)
+    return lifecycle.open_backlog(src, feed.proposal_history(src.proposals, src.versions))
+
+
+def time_to_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partner, the share of proposals still undecided after each number of days."""
+    src = _src(spark, base_dir)
+    return lifecycle.time_to_decision(src, feed.proposal_history(src.proposals, src.versions))
+
+
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _src(spark, base_dir)
     return feed.status_transitions(src.proposals, src.versions, src.statuses)

@@ -274,7 +274,11 @@ FROM (
 FEED_VERSION_DEDUP_SQL = """
 SELECT * EXCLUDE (rn)
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY versao_id ORDER BY recebido_em) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY versao_id
+    ORDER BY recebido_em, proposta_id NULLS FIRST, id_lojista NULLS FIRST, id_agente_originador NULLS FIRST,
+      data_emissao NULLS FIRST, status_id NULLS FIRST, fase_atual_id NULLS FIRST, motivo_recusa_id NULLS FIRST,
+      canal_id NULLS FIRST, limite_credito_aprovado NULLS FIRST, atualizado_em NULLS FIRST) AS rn
   FROM proposta_credito_alteracao
 )
 WHERE rn = 1
@@ -875,7 +879,81 @@ WHERE coalesce(a.mes, l.mes) IN (SELECT DISTINCT mes FROM sm)
 
 
 # Reports whose result the SQL above states, by report name.
+# Every state of every proposal: its snapshot row, then its versions by source time and id.
+PROPOSAL_STATES_SQL = f"""
+SELECT *, row_number() OVER w AS ordem, lead(atualizado_em) OVER w AS valido_ate,
+       lead(versao_id) OVER w IS NULL AS atual
+FROM (
+  SELECT *, NULL AS versao_id, NULL::TIMESTAMP AS atualizado_em FROM proposta_credito
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (recebido_em) FROM ({FEED_VERSION_DEDUP_SQL})
+)
+WINDOW w AS (PARTITION BY proposta_id ORDER BY versao_id IS NOT NULL, atualizado_em NULLS FIRST, versao_id)
+"""
+
+_PARTNERS_IN = "id_agente_originador IN ('PARCEIRO_REGIAO_NORTE', 'PARCEIRO_REGIAO_SUL', 'PARCEIRO_CARTAO')"
+_PENDING = "coalesce(codigo_status IN ('ANA', 'PEN'), false)"
+
+# Each day's waiting proposals, found day by day and compared with those of the day before.
+OPEN_PROPOSAL_BACKLOG_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(range(DATE '2022-12-31', DATE '2025-01-01', INTERVAL 1 DAY)) AS DATE) AS dia
+), held AS (
+  SELECT proposta_id, nome_fase_analise AS fase, data_emissao,
+         coalesce(CAST(atualizado_em AS DATE), DATE '0001-01-01') AS de,
+         CASE WHEN atual THEN DATE '9999-01-01' ELSE coalesce(CAST(valido_ate AS DATE), DATE '0001-01-01') END AS ate
+  FROM ({PROPOSAL_STATES_SQL}) h
+  LEFT JOIN status_proposta s ON s.id = h.status_id
+  LEFT JOIN fase_analise_proposta f ON f.id = h.fase_atual_id
+  WHERE {_PENDING} AND {_PARTNERS_IN}
+), waiting AS (
+  SELECT dia, proposta_id, fase FROM days JOIN held ON dia >= de AND dia < ate AND dia >= data_emissao
+), both_days AS (
+  SELECT dia, fase, proposta_id, true AS now, false AS before FROM waiting
+  UNION ALL
+  SELECT dia + 1, fase, proposta_id, false, true FROM waiting
+), one AS (
+  SELECT dia, fase, proposta_id, bool_or(now) AS now, bool_or(before) AS before
+  FROM both_days GROUP BY ALL
+)
+SELECT dia, fase AS nome_fase_analise, count(*) FILTER (now) AS abertas,
+       count(*) FILTER (now AND NOT before) AS entradas, count(*) FILTER (before AND NOT now) AS saidas
+FROM one WHERE dia BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+GROUP BY ALL
+"""
+
+# Waiting times of all proposals, then the share left after each day with a decision.
+TIME_TO_DECISION_SQL = f"""
+WITH seen AS (
+  SELECT h.*, codigo_status, {_PENDING} AS pending
+  FROM ({PROPOSAL_STATES_SQL}) h LEFT JOIN status_proposta s ON s.id = h.status_id
+  WHERE atualizado_em IS NULL OR atualizado_em < TIMESTAMP '2025-01-01'
+), one AS (
+  SELECT *, row_number() OVER (PARTITION BY proposta_id ORDER BY pending, CASE WHEN pending THEN -ordem ELSE ordem END) AS rn
+  FROM seen
+), spans AS (
+  SELECT id_agente_originador, coalesce(codigo_status IN ('APR', 'REC'), false) AS decided,
+         CASE WHEN pending THEN DATE '2024-12-31' ELSE CAST(atualizado_em AS DATE) END - data_emissao AS dias
+  FROM one
+  WHERE rn = 1 AND {_PARTNERS_IN} AND data_emissao BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+), steps AS (
+  SELECT id_agente_originador, dias, count(*) FILTER (decided) AS decididas
+  FROM spans WHERE dias >= 0 GROUP BY ALL HAVING decididas > 0
+), risk AS (
+  SELECT s.id_agente_originador, s.dias, any_value(s.decididas) AS decididas, count(*) AS em_risco
+  FROM steps s JOIN spans p ON p.id_agente_originador = s.id_agente_originador AND p.dias >= s.dias
+  GROUP BY ALL
+)
+SELECT a.id_agente_originador, CAST(a.dias AS INTEGER) AS dias, any_value(a.em_risco) AS em_risco,
+       any_value(a.decididas) AS decididas, product(1 - b.decididas / b.em_risco) AS em_aberto
+FROM risk a JOIN risk b ON a.id_agente_originador = b.id_agente_originador AND b.dias <= a.dias
+GROUP BY ALL
+"""
+
+
 REPORT_SQL = {
+    "open_proposal_backlog": OPEN_PROPOSAL_BACKLOG_SQL,
+    "time_to_decision": TIME_TO_DECISION_SQL,
     "partner_period_filter": PARTNER_PERIOD_FILTER_SQL,
     "enriched_proposal_rows": ENRICHED_PROPOSAL_ROWS_SQL,
     "star_extract": STAR_EXTRACT_SQL,

@@ -78,6 +78,7 @@ def test_bands_never_fall_as_income_rises(spark):
 
 
 OCCUPATIONS = [
+    ("aposentado, pensioni\ufb06a", "OUTROS"),  # a ligature is one letter, not two
     ("empregado", "EMPREGADO"),
     ("Autonomo", "AUTONOMO"),
     ("Autônomo", "OUTROS"),

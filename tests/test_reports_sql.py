@@ -9,6 +9,8 @@ from originlens.plans.reports_sql import REPORT_SQL
 from tests.conftest import assert_same_rows, duckdb_over
 
 REPORTS = {
+    "open_proposal_backlog": reports.open_proposal_backlog,
+    "time_to_decision": reports.time_to_decision,
     "partner_period_filter": reports.partner_period_filter,
     "enriched_proposal_rows": reports.enriched_proposal_rows,
     "star_extract": reports.star_extract_rows,
