@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from originlens.functions import classify as cl
 from originlens.functions.periods import HISTORY_END, HISTORY_START, month_periods, month_start, reference_period
 from originlens.operators import distributions as dist
-from originlens.operators import feed, ledger, lifecycle, metrics, monitoring
+from originlens.operators import calibration, feed, ledger, lifecycle, metrics, monitoring, summaries, trend_breaks
 from originlens.operators.aggregate import daily_count
 from originlens.operators.extract import (
     WHOLE_HISTORY,
@@ -40,6 +40,9 @@ from originlens.sources.validation import validate_sources
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 DEFAULT_PERIOD = reference_period(DEFAULT_AS_OF)
 
+# Proposals issued from this day on get a forecast by default.
+FORECAST_FROM = dt.date(2024, 10, 1)
+
 
 def _src(spark: SparkSession, base_dir: str) -> Sources:
     return load_sources(spark, base_dir)
@@ -286,6 +289,39 @@ def grain_comparison_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct.unionByName(proposal)
 
 
+def income_cutoff_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income ranges per occupation class whose approval rate rises from one to the next."""
+    return calibration.income_cutoffs(proposal_grain_staging(_src(spark, base_dir)))
+
+
+def store_trend_breaks(spark: SparkSession, base_dir: str, penalidade: float = trend_breaks.PENALTY) -> DataFrame:
+    """Periods of steady weekly volume and approval rate of every store."""
+    return trend_breaks.store_trend_breaks(_src(spark, base_dir), penalty=penalidade)
+
+
+def approval_forecast(spark: SparkSession, base_dir: str, corte: dt.date = FORECAST_FROM) -> DataFrame:
+    """How likely each recent proposal is approved, learned from decisions on those issued before ``corte``.
+
+    What was learned and the error on proposals decided since are kept in the run's folder.
+    """
+    out = new_run_folder(spark, "approval-forecast")
+    staging = proposal_grain_staging(_src(spark, base_dir))
+    calibration.fit_approval(staging, corte).write.parquet(f"{out}/learned")
+    recent = staging.where((F.col("data_emissao") >= F.lit(corte)) & cl.outcome("status_codigo").isin("APPROVED", "REFUSED", "PENDING"))
+    scored = calibration.forecast_approval(recent, spark.read.parquet(f"{out}/learned"))
+    scored.select("proposta_id", "status_codigo", "probabilidade").write.parquet(f"{out}/forecast")
+    scored = spark.read.parquet(f"{out}/forecast")
+    calibration.forecast_error(scored).write.parquet(f"{out}/error")
+    return scored.select("proposta_id", "probabilidade")
+
+
+def trailing_store_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active stores and limit quartiles over the last 7, 30 and 90 days, from stored daily summaries."""
+    out = new_run_folder(spark, "store-limits")
+    summaries.daily_store_limits(_src(spark, base_dir)).write.parquet(out)
+    return summaries.trailing_store_limits(spark.read.parquet(out))
+
+
 # --- estimates for interactive use ---------------------------------------------------------
 
 def approx_limit_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
