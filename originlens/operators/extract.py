@@ -104,7 +104,7 @@ def join_lookups(src: Sources, proposals: DataFrame) -> DataFrame:
     )
 
 
-def _project(df: DataFrame, keep_id: bool) -> DataFrame:
+def _project(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     cols = [
         "id_lojista",
         "id_agente_originador",
@@ -120,11 +120,20 @@ def _project(df: DataFrame, keep_id: bool) -> DataFrame:
         "limite_credito_aprovado",
         "perfil_score",
     ]
-    return df.select(*(["proposta_id"] if keep_id else []), *cols)
+    return df.select(*keep, *cols)
 
 
-def enrich_filtered(src: Sources, filtered: DataFrame, occupations: DataFrame, scores: DataFrame) -> DataFrame:
-    """Join already-filtered proposals to lookups and the given satellites."""
+def enrich_filtered(
+    src: Sources,
+    filtered: DataFrame,
+    occupations: DataFrame,
+    scores: DataFrame,
+    keep: Sequence[str] = ("proposta_id",),
+) -> DataFrame:
+    """Join already-filtered proposals to lookups and the given satellites.
+
+    Returns the ``keep`` columns of ``filtered``, then the 13 extract columns.
+    """
     # The satellites are as large as the fact table: join them by key with a
     # sort-merge join (one shuffle on proposta_id shared by both joins, spills
     # under memory pressure) instead of letting a small test size pick a
@@ -133,7 +142,7 @@ def enrich_filtered(src: Sources, filtered: DataFrame, occupations: DataFrame, s
     occ = occupations.select("proposta_id", "classe_profissional", "renda_informada").hint("merge")
     sco = scores.select("proposta_id", "perfil_score").hint("merge")
     joined = join_lookups(src, filtered.join(occ, "proposta_id", "left").join(sco, "proposta_id", "left"))
-    return _project(joined, keep_id=True)
+    return _project(joined, keep)
 
 
 def enrich(
