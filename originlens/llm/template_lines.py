@@ -2,9 +2,12 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: first the number
 of tokens, then some leading tokens, then the share of tokens that equal those
-of the leaf's first line. Numbers are variable in every line. In longer lines
-any other token may vary too, so a line leads to several leaves, each by tokens
-of other places.
+of a leaf's model line. Numbers are variable in every line, so lines are reduced
+to distinct templates first. In longer lines any other token may vary too, so a
+template leads to several leaves, each by tokens of other places, and a leaf
+has one more model for each value of a further token.
+
+A line is only dropped when the line it was compared with stays.
 """
 
 from __future__ import annotations
@@ -30,8 +33,8 @@ EQUAL = 0.7
 # three places always meet.
 PARTS = 8
 LEAVES = [parts for parts in combinations(range(PARTS), 4) if parts[0] ^ parts[1] ^ parts[2] ^ parts[3] == 0]
-# Leaves with enough documents are sent to all tasks up to this number.
-SENT_LEAVES = 1_000_000
+# Leaves, and rules for templates, are sent to all tasks up to this number.
+SENT_ROWS = 1_000_000
 
 
 def parsed_line(line: Column) -> Column:
@@ -54,14 +57,16 @@ def parsed_line(line: Column) -> Column:
     return F.get(F.transform(F.array(tokens), parsed), F.lit(0))
 
 
-def _leaves() -> Column:
-    """Hashes of the leaves that a line with ``marks`` leads to."""
+def _mark(leaf: int, part: int) -> Column:
+    """The mark of one token in a part of the line; which one differs between leaves."""
+    start, end = (f"size(marks) * {p} div {PARTS}" for p in (part, part + 1))
+    return F.expr(f"get(marks, cast({start} + {7919 * leaf + 104729 * part} % ({end} - {start}) as int))")
 
-    def mark(leaf: int, part: int) -> Column:
-        start, end = (f"size(marks) * {p} div {PARTS}" for p in (part, part + 1))
-        return F.expr(f"get(marks, cast({start} + {7919 * leaf + 104729 * part} % ({end} - {start}) as int))")
 
-    return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *[mark(k, p) for p in parts]) for k, parts in enumerate(LEAVES)])
+def _leaves() -> Column:
+    """Hashes of the leaves that a line with ``marks`` leads to."""
+    tokens = [[_mark(k, p) for p in parts] for k, parts in enumerate(LEAVES)]
+    return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
 
 
 def _in_shares(df: DataFrame) -> DataFrame:
@@ -69,72 +74,103 @@ def _in_shares(df: DataFrame) -> DataFrame:
     return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
 
-def _share() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("share")
+def _share(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SPREAD)).cast("int").alias("share")
 
 
-def _equal_lines(marked: DataFrame, field: str, min_docs: int) -> DataFrame:
-    """``(doc_id, line)`` of the lines whose hash in ``field`` enough documents hold, an earlier one among them."""
-    lines = marked.select("doc_id", _share(), F.posexplode(f"lines.{field}").alias("line", "hash")).filter("hash is not null")
-    recurring = (
-        marked.select("doc_id", F.explode(F.array_distinct(f"lines.{field}")).alias("hash"))
-        .filter("hash is not null")
-        .groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
-        .filter(F.col("docs") >= min_docs)
-        .select("hash", "first")
-    )
-    return lines.join(_in_shares(recurring), ["hash", "share"]).filter("doc_id <> first").select("doc_id", "line")
-
-
-def _similar_lines(marked: DataFrame, min_docs: int) -> DataFrame:
-    """``(doc_id, line)`` of the lines that equal an earlier document's in most tokens, as those of enough documents do."""
-    lines = marked.select("doc_id", F.posexplode("lines.marks").alias("line", "marks")).filter("marks is not null")
-    led = lines.select("doc_id", "line", F.explode(_leaves()).alias("leaf"))
-    full = saved(
-        led.groupBy("leaf")
-        .agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("first"))
-        .filter(F.col("held") >= min_docs)
-        .select("leaf", "first")
-    )
-    sent = bounded_broadcast(full, SENT_LEAVES)
-    met = saved(led.join(sent, "leaf").join(lines, ["doc_id", "line"]).select("leaf", "first", "doc_id", "line", "marks", _share()))
-    model = met.filter("doc_id = first").groupBy("leaf").agg(F.min("marks").alias("model"))
-    equal = F.size(F.filter(F.zip_with("marks", "model", lambda a, b: a == b), lambda same: same))
-    alike = saved(
-        met.join(_in_shares(model), ["leaf", "share"])
-        .filter(equal >= EQUAL * F.size("marks"))
-        .select("leaf", "share", "first", "doc_id", "line")
-    )
-    recurring = (
-        alike.select("leaf", "doc_id").distinct().groupBy("leaf").count().filter(F.col("count") >= min_docs).select("leaf")
+def _held(marked: DataFrame, *fields: str) -> DataFrame:
+    """Per hash in the first field: how many documents hold it (``docs``), the smallest id (``first``), the other fields."""
+    field, *more = fields
+    lines = F.transform("lines", lambda line: F.struct(*[line[c].alias(c) for c in fields]))
+    held = marked.select("doc_id", F.inline(F.array_distinct(lines))).filter(F.col(field).isNotNull())
+    return held.groupBy(field).agg(
+        F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in more]
     )
-    return alike.join(_in_shares(recurring), ["leaf", "share"]).filter("doc_id <> first").select("doc_id", "line")
+
+
+def _similar_templates(templates: DataFrame, min_docs: int) -> DataFrame:
+    """Pairs of a ``template`` and a ``model`` that equals it in most tokens, found in leaves of enough documents.
+
+    The model is held by more documents, or by as many and an earlier one, so
+    pairs never go round in a circle.
+    """
+    led = templates.filter("marks is not null").select("*", F.explode(_leaves()).alias("leaf"))
+    full = led.select("leaf", "docs").groupBy("leaf").agg(F.sum("docs").alias("held")).filter(F.col("held") >= min_docs)
+    met = led.join(bounded_broadcast(saved(full.select("leaf")), SENT_ROWS), "leaf")
+    # The leaf itself, and the leaf with one more token from each part.
+    deeper = [F.xxhash64("leaf", F.lit(part), _mark(len(LEAVES), part)) for part in range(PARTS)]
+    met = saved(met.withColumn("leaf", F.explode(F.array("leaf", *deeper))).withColumn("share", _share("template")))
+    rank = F.struct((-F.col("docs")).alias("rank"), "first", "template", "marks")
+    models = met.groupBy("leaf").agg(F.min(rank).alias("model"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    pairs = met.join(_in_shares(models.select("leaf", "model")), ["leaf", "share"]).filter("template <> model.template")
+    equal = F.size(F.filter(F.zip_with("marks", "model.marks", lambda a, b: a == b), lambda same: same))
+    alike = pairs.filter((F.size("marks") == F.size("model.marks")) & (equal >= EQUAL * F.size("marks")))
+    return saved(alike.select("template", F.col("model.template").alias("model"), F.col("model.first").alias("keep")).distinct())
+
+
+def _recurring(pairs: DataFrame, marked: DataFrame, min_docs: int) -> DataFrame:
+    """The pairs whose model, with all that is similar to it, lies in at least ``min_docs`` documents."""
+    members = pairs.select("template", "model").union(pairs.select("model", "model")).distinct()
+    groups = members.groupBy("template").agg(F.collect_set("model").alias("models"))
+    lines = marked.select("doc_id", F.explode(F.array_distinct("lines.template")).alias("template"))
+    lines = lines.withColumn("share", _share("doc_id"))
+    held = lines.join(_in_shares(groups), ["template", "share"]).select("doc_id", F.explode("models").alias("model"))
+    counts = held.distinct().groupBy("model").count().filter(F.col("count") >= min_docs)
+    return saved(pairs.join(counts.select("model"), "model").select("template", "model", "keep"))
+
+
+def _replaced(pairs: DataFrame) -> DataFrame:
+    """``(template, keep)`` of the templates whose lines go, because a similar model stays in document ``keep``.
+
+    A model that goes itself can replace nothing. So those that have no model
+    of their own stay, what is similar to them goes, and the pairs left over
+    are looked at again.
+    """
+    gone = None
+    while not pairs.isEmpty():
+        open_ = pairs.select(F.col("template").alias("model")).distinct()
+        now = saved(pairs.join(open_, "model", "left_anti").groupBy("template").agg(F.min("keep").alias("keep")))
+        gone = now if gone is None else gone.union(now)
+        pairs = pairs.join(now, "template", "left_anti")
+        pairs = saved(pairs.join(now.select(F.col("template").alias("model")), "model", "left_anti"))
+    return pairs.select("template", "keep") if gone is None else gone
+
+
+def _dropped(marked: DataFrame, field: str, rules: DataFrame) -> DataFrame:
+    """``(row, line)`` of the lines whose hash has a rule, in all documents but the one that keeps it."""
+    places = F.posexplode(f"lines.{field}").alias("line", field)
+    lines = marked.select("doc_id", "row", places).filter(F.col(field).isNotNull()).withColumn("share", _share("row"))
+    rules = bounded_broadcast(_in_shares(saved(rules)), SENT_ROWS)
+    return lines.join(rules, [field, "share"]).filter("doc_id <> keep").select("row", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
     A template recurs when at least ``min_docs`` documents hold it, a long line
-    that is the same to the letter already when two do. Its lines stay in the
-    document of smallest id and go from all others. A null text
+    that is the same to the letter already when two do. One document, mostly
+    that of smallest id, keeps its lines; they go from all others. A null text
     counts as empty, and a text of which no line is left becomes empty. Rows
-    that repeat an id lose the same lines; rows without an id lose none.
+    that repeat an id and its text lose the same lines; rows without an id lose
+    none.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
     lines = F.split("text", "\n")
-    marked = saved(texts.select("doc_id", F.transform(lines, parsed_line).alias("lines")).filter("doc_id is not null"))
-    dropped = (
-        _equal_lines(marked, "template", min_docs)
-        .union(_equal_lines(marked, "copy", min(COPY_DOCS, min_docs)))
-        .union(_similar_lines(marked, min_docs))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("dropped"))
-    )
+    marked = saved(texts.select("doc_id", "row", F.transform(lines, parsed_line).alias("lines")).filter("doc_id is not null"))
+    templates = saved(_held(marked, "template", "marks"))
+    pairs = _recurring(_similar_templates(templates, min_docs), marked, min_docs)
+    gone = _replaced(pairs)
+    exact = templates.filter(F.col("docs") >= min_docs).select("template", F.col("first").alias("keep"))
+    exact = exact.union(pairs.select("model", "keep")).distinct()
+    copies = _held(marked, "copy").filter(F.col("docs") >= min(COPY_DOCS, min_docs)).select("copy", F.col("first").alias("keep"))
+    rules = exact.join(gone.select("template"), "template", "left_anti").union(gone)
+    dropped = _dropped(marked, "template", rules).union(_dropped(marked, "copy", copies))
+    dropped = dropped.groupBy("row").agg(F.collect_set("line").alias("dropped"))
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.array_except(places, F.coalesce("dropped", F.array().cast("array<int>")))
     return (
-        texts.join(dropped.hint("shuffle_hash"), "doc_id", "left")
+        texts.join(dropped.hint("shuffle_hash"), "row", "left")
         .withColumn("lines", lines)
         .withColumn("kept", kept)
         .select(
