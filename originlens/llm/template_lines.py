@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from originlens.llm.components import SPREAD, saved
-from originlens.sources.tables import bounded_broadcast
 
 MIN_DOCS = 5
 # Lines with so many tokens don't recur by chance, so an exact copy in a second document counts.
@@ -69,13 +68,18 @@ def _leaves() -> Column:
     return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
 
 
-def _in_shares(df: DataFrame) -> DataFrame:
-    """Each row once per share, to be joined by several tasks with what most documents hold."""
-    return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """``rows`` with what ``table`` says about their ``key``.
 
-
-def _share(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(SPREAD)).cast("int").alias("share")
+    A table of bounded size is sent to all tasks. A larger one is repeated, so
+    that several tasks can share the rows of one key, dealt by another column.
+    """
+    table = saved(table)
+    if table.limit(SENT_ROWS + 1).count() <= SENT_ROWS:
+        return rows.join(F.broadcast(table), key)
+    shares = table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    rows = rows.withColumn("share", F.pmod(F.xxhash64(spread), F.lit(SPREAD)).cast("int"))
+    return rows.join(shares, [key, "share"]).drop("share")
 
 
 def _held(marked: DataFrame, *fields: str) -> DataFrame:
@@ -95,14 +99,15 @@ def _similar_templates(templates: DataFrame, min_docs: int) -> DataFrame:
     pairs never go round in a circle.
     """
     led = templates.filter("marks is not null").select("*", F.explode(_leaves()).alias("leaf"))
-    full = led.select("leaf", "docs").groupBy("leaf").agg(F.sum("docs").alias("held")).filter(F.col("held") >= min_docs)
-    met = led.join(bounded_broadcast(saved(full.select("leaf")), SENT_ROWS), "leaf")
+    held = led.groupBy("leaf").agg(F.sum("docs").alias("held"), F.count(F.lit(1)).alias("n"))
+    full = held.filter((F.col("held") >= min_docs) & (F.col("n") > 1)).select("leaf")
+    met = saved(_joined(led, full, "leaf", "template"))
     # The leaf itself, and the leaf with one more token from each part.
     deeper = [F.xxhash64("leaf", F.lit(part), _mark(len(LEAVES), part)) for part in range(PARTS)]
-    met = saved(met.withColumn("leaf", F.explode(F.array("leaf", *deeper))).withColumn("share", _share("template")))
+    met = met.withColumn("leaf", F.explode(F.array("leaf", *deeper)))
     rank = F.struct((-F.col("docs")).alias("rank"), "first", "template", "marks")
     models = met.groupBy("leaf").agg(F.min(rank).alias("model"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = met.join(_in_shares(models.select("leaf", "model")), ["leaf", "share"]).filter("template <> model.template")
+    pairs = _joined(met, models.select("leaf", "model"), "leaf", "template").filter("template <> model.template")
     equal = F.size(F.filter(F.zip_with("marks", "model.marks", lambda a, b: a == b), lambda same: same))
     alike = pairs.filter((F.size("marks") == F.size("model.marks")) & (equal >= EQUAL * F.size("marks")))
     return saved(alike.select("template", F.col("model.template").alias("model"), F.col("model.first").alias("keep")).distinct())
@@ -113,8 +118,7 @@ def _recurring(pairs: DataFrame, marked: DataFrame, min_docs: int) -> DataFrame:
     members = pairs.select("template", "model").union(pairs.select("model", "model")).distinct()
     groups = members.groupBy("template").agg(F.collect_set("model").alias("models"))
     lines = marked.select("doc_id", F.explode(F.array_distinct("lines.template")).alias("template"))
-    lines = lines.withColumn("share", _share("doc_id"))
-    held = lines.join(_in_shares(groups), ["template", "share"]).select("doc_id", F.explode("models").alias("model"))
+    held = _joined(lines, groups, "template", "doc_id").select("doc_id", F.explode("models").alias("model"))
     counts = held.distinct().groupBy("model").count().filter(F.col("count") >= min_docs)
     return saved(pairs.join(counts.select("model"), "model").select("template", "model", "keep"))
 
@@ -139,9 +143,8 @@ def _replaced(pairs: DataFrame) -> DataFrame:
 def _dropped(marked: DataFrame, field: str, rules: DataFrame) -> DataFrame:
     """``(row, line)`` of the lines whose hash has a rule, in all documents but the one that keeps it."""
     places = F.posexplode(f"lines.{field}").alias("line", field)
-    lines = marked.select("doc_id", "row", places).filter(F.col(field).isNotNull()).withColumn("share", _share("row"))
-    rules = bounded_broadcast(_in_shares(saved(rules)), SENT_ROWS)
-    return lines.join(rules, [field, "share"]).filter("doc_id <> keep").select("row", "line")
+    lines = marked.select("doc_id", "row", places).filter(F.col(field).isNotNull())
+    return _joined(lines, rules, field, "row").filter("doc_id <> keep").select("row", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
