@@ -58,8 +58,8 @@ def parsed_line(line: Column) -> Column:
 
 def _mark(leaf: int, part: int) -> Column:
     """The mark of one token in a part of the line; which one differs between leaves."""
-    start, end = (f"size(marks) * {p} div {PARTS}" for p in (part, part + 1))
-    return F.expr(f"get(marks, cast({start} + {7919 * leaf + 104729 * part} % ({end} - {start}) as int))")
+    start, end = (F.shiftright(F.size("marks") * p, PARTS.bit_length() - 1) for p in (part, part + 1))
+    return F.get("marks", start + F.lit(7919 * leaf + 104729 * part) % (end - start))
 
 
 def _leaves() -> Column:
@@ -68,7 +68,7 @@ def _leaves() -> Column:
     return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
 
 
-def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str, shares: int = SPREAD) -> DataFrame:
     """``rows`` with what ``table`` says about their ``key``.
 
     A table of bounded size is sent to all tasks. A larger one is repeated, so
@@ -77,9 +77,9 @@ def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFra
     table = saved(table)
     if table.limit(SENT_ROWS + 1).count() <= SENT_ROWS:
         return rows.join(F.broadcast(table), key)
-    shares = table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    rows = rows.withColumn("share", F.pmod(F.xxhash64(spread), F.lit(SPREAD)).cast("int"))
-    return rows.join(shares, [key, "share"]).drop("share")
+    table = table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    rows = rows.withColumn("share", F.pmod(F.xxhash64(spread), F.lit(shares)).cast("int"))
+    return rows.join(table, [key, "share"]).drop("share")
 
 
 def _held(marked: DataFrame, *fields: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _similar_templates(templates: DataFrame, min_docs: int) -> DataFrame:
     met = met.withColumn("leaf", F.explode(F.array("leaf", *deeper)))
     rank = F.struct((-F.col("docs")).alias("rank"), "first", "template", "marks")
     models = met.groupBy("leaf").agg(F.min(rank).alias("model"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = _joined(met, models.select("leaf", "model"), "leaf", "template").filter("template <> model.template")
+    pairs = _joined(met, models.select("leaf", "model"), "leaf", "template", shares=4).filter("template <> model.template")
     equal = F.size(F.filter(F.zip_with("marks", "model.marks", lambda a, b: a == b), lambda same: same))
     alike = pairs.filter((F.size("marks") == F.size("model.marks")) & (equal >= EQUAL * F.size("marks")))
     return saved(alike.select("template", F.col("model.template").alias("model"), F.col("model.first").alias("keep")).distinct())
