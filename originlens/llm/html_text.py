@@ -21,9 +21,11 @@ INLINE = frozenset(
 )
 # Elements that never hold the article's text.
 DROPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea input label fieldset "
+    "script style noscript template head title nav footer aside button select textarea input label "
     "iframe object embed svg canvas audio video menu dialog".split()
 )
+# These don't either, unless the whole page lies in one.
+FORMS = frozenset(("form", "fieldset"))
 # Words of a class, id or role that mark such parts on any element, unless it is a wrapper around the article.
 DROPPED_NAMES = frozenset(
     "ad ads adslot advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner "
@@ -93,13 +95,14 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["body"], [-1]
         self.named: set[int] = set()  # elements whose names say that they don't hold the article
+        self.shut: set[int] = set()  # forms and hidden elements, which mostly don't either
         self.texts: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]  # -1 for elements that are left out
         self.count: Counter[str] = Counter()  # open elements by tag, so that deep pages need no search
         self.feed(html)
         self.close()
-        if self.named:
-            self._leave_out_named()
+        if self.named or self.shut:
+            self._leave_out_others()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_before(tag)
@@ -109,12 +112,14 @@ class PageTree(HTMLParser):
         if tag in ("html", "body"):
             return
         node = -1
-        if parent >= 0 and not self._left_out(tag, attrs):
+        if parent >= 0 and not self._left_out(tag):
             node = len(self.tags)
             self.tags.append(tag)
             self.parents.append(parent)
             if self._is_named(tag, attrs):
                 self.named.add(node)
+            if tag in FORMS or (any(name == "hidden" for name, _ in attrs) and (tag not in WHOLE or self._within_whole())):
+                self.shut.add(node)
         if tag not in VOID:
             self.open.append((tag, node))
             self.count[tag] += 1
@@ -148,13 +153,10 @@ class PageTree(HTMLParser):
                     if self.open[k][0] in _HOLDS.get(ended, ()):
                         break
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _left_out(self, tag: str) -> bool:
         if tag in DROPPED:
             return True
-        within = self._within_whole()
-        if tag in WHOLE and not within:
-            return False
-        return any(name == "hidden" for name, _ in attrs) or (tag == "header" and not within)
+        return tag == "header" and not self._within_whole()
 
     def _is_named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         within = self._within_whole()
@@ -169,11 +171,12 @@ class PageTree(HTMLParser):
     def _within_whole(self) -> bool:
         return any(self.count[t] for t in WHOLE)
 
-    def _leave_out_named(self) -> None:
-        """Take out the named elements but those around the article.
+    def _leave_out_others(self) -> None:
+        """Take out the named and shut elements but those around the article.
 
-        Such a wrapper holds the page's longest article or main element or a
-        first heading or, on a page without article and main, most of the text.
+        Such a wrapper holds the page's longest article or main element or, on
+        a page without article and main, most of the text. A named one may also
+        hold a first heading; forms have headings of their own.
         """
         n = len(self.tags)
         chars, whole, heading = [0] * n, [False] * n, [tag == "h1" for tag in self.tags]
@@ -195,7 +198,9 @@ class PageTree(HTMLParser):
         tags, parents = self.tags[:1], self.parents[:1]
         for i in range(1, n):
             most = not outermost and 2 * chars[i] > chars[0]
-            if new[self.parents[i]] >= 0 and (i not in self.named or i in around or heading[i] or most):
+            wrapper = i in around or most
+            out = (i in self.named and not wrapper and not heading[i]) or (i in self.shut and not wrapper)
+            if new[self.parents[i]] >= 0 and not out:
                 new[i] = len(tags)
                 tags.append(self.tags[i])
                 parents.append(new[self.parents[i]])

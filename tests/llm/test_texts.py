@@ -48,6 +48,15 @@ def test_main_text_stays_in_wrappers_named_after_other_parts(inner):
     assert html_text.main_text(page) == ("Head " if "h1" in inner else "") + text
 
 
+@pytest.mark.parametrize("wrapper", ["<form action='/' method=post>{}</form>", "<div hidden>{}</div>", "<form><fieldset>{}</fieldset></form>"])
+@pytest.mark.parametrize("inner", ["<article><p>{}</p></article>", "<div><p>{}</p></div>"])
+def test_main_text_of_pages_that_lie_in_a_form(wrapper, inner):
+    text = "The article says what happened, and it says so at some length, as articles do."
+    search = "<div><form><h1>Search</h1>Find <input name=q></form></div>"
+    assert html_text.main_text(wrapper.format(f"<nav>Menu</nav>{inner.format(text)}<div hidden>Loading</div>")) == text
+    assert html_text.main_text(f"{search}{inner.format(text)}<form><fieldset>Log in here</fieldset></form>") == text
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns; some say control strings of chat templates.
     rows = [
