@@ -50,12 +50,27 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/originlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _target(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop objects."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching ``pattern``, from the file listing alone."""
+    target, files = _target(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(target) or [])
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` that a Spark write has finished."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
+    return [path.rsplit("/", 1)[0] for path in matching_paths(spark, f"{pattern}/_SUCCESS")]
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name says what is to be remembered."""
+    target, files = _target(spark, path)
+    files.create(target).close()
 
 
 def remove_run_folder(spark: SparkSession, path: str) -> None:
@@ -64,6 +79,5 @@ def remove_run_folder(spark: SparkSession, path: str) -> None:
     Goes through the Hadoop file system of the path, so it works on any
     store Spark writes to. Callers pass only folders they made themselves.
     """
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = _target(spark, path)
+    files.delete(target, True)
