@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from originlens.functions import classify as cl
-from originlens.functions.periods import HISTORY_END, HISTORY_START, month_periods, month_start, reference_period
+from originlens.functions.periods import (
+    HISTORY_END,
+    HISTORY_START,
+    Period,
+    month_periods,
+    month_start,
+    reference_period,
+)
 from originlens.operators import distributions as dist
 from originlens.operators import calibration, feed, ledger, lifecycle, metrics, monitoring, summaries, trend_breaks
 from originlens.operators.aggregate import daily_count
@@ -59,9 +66,11 @@ def history_staging(src: Sources) -> DataFrame:
 
 # --- the extract and its parts ---------------------------------------------------------
 
-def partner_period_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Proposals the load takes in: allowed partners, issue date in the history."""
-    return filter_proposals(_src(spark, base_dir).proposals)
+def partner_period_filter(
+    spark: SparkSession, base_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """Proposals the load takes in: allowed partners, issue date in the period."""
+    return filter_proposals(_src(spark, base_dir).proposals, [(start, end)])
 
 
 def enriched_proposal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,14 +78,18 @@ def enriched_proposal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(_src(spark, base_dir))
 
 
-def star_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The load's distinct 13-column extract over the history."""
-    return star_extract(_src(spark, base_dir))
+def star_extract_rows(
+    spark: SparkSession, base_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """The load's distinct 13-column extract of a period."""
+    return star_extract(_src(spark, base_dir), [(start, end)])
 
 
-def classified_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging rows over the history: occupation normalised, income banded."""
-    return history_staging(_src(spark, base_dir))
+def classified_extract_rows(
+    spark: SparkSession, base_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """Staging rows of a period: occupation normalised, income banded."""
+    return classified_extract(_src(spark, base_dir), [(start, end)])
 
 
 def occupation_classes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,14 +115,18 @@ def reference_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.reference_periods(_src(spark, base_dir).ledger)
 
 
-def daily_proposal_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily count table over the whole history."""
-    return history_daily(_src(spark, base_dir))
+def daily_proposal_count(
+    spark: SparkSession, base_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """The daily count table of a period, by default the whole history."""
+    return daily_count(classified_extract(_src(spark, base_dir), [(start, end)]))
 
 
-def proposal_grain_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging with exactly one classified row per filtered proposal."""
-    return proposal_grain_staging(_src(spark, base_dir))
+def proposal_grain_rows(
+    spark: SparkSession, base_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """Staging of a period with exactly one classified row per filtered proposal."""
+    return proposal_grain_staging(_src(spark, base_dir), [(start, end)])
 
 
 def proposal_grain_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,9 +293,11 @@ def limit_band_approval(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.limit_band_approval(_daily(spark, base_dir))
 
 
-def population_stability(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly shift of score profile, income band and occupation class against 2023."""
-    return monitoring.population_stability(_daily(spark, base_dir))
+def population_stability(
+    spark: SparkSession, base_dir: str, reference: Period = monitoring.REFERENCE_YEAR
+) -> DataFrame:
+    """Monthly shift of score profile, income band and occupation class against a reference period."""
+    return monitoring.population_stability(_daily(spark, base_dir), reference)
 
 
 def grain_comparison_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,20 +460,22 @@ def daily_period_load(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAU
     return wh.daily.read(res.periods)
 
 
-def staging_period_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load December 2024 into staging over a table already holding November; December's stored rows."""
+def staging_period_load(
+    spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_PERIOD[0], end: dt.date = DEFAULT_PERIOD[1]
+) -> DataFrame:
+    """Load a period into staging over a table that holds the month before; the period's stored rows."""
     src = _src(spark, base_dir)
     wh = _warehouse(spark, "staging-load")
-    jobs.staging_period_load(src, wh, dt.date(2024, 11, 1), dt.date(2024, 11, 30))
-    start, end = DEFAULT_PERIOD
+    jobs.staging_period_load(src, wh, *reference_period(start.replace(day=1)))
     return jobs.staging_period_load(src, wh, start, end)
 
 
-def daily_aggregate_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage December 2024, then rebuild its daily rows from stored staging."""
+def daily_aggregate_refresh(
+    spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_PERIOD[0], end: dt.date = DEFAULT_PERIOD[1]
+) -> DataFrame:
+    """Stage a period, then rebuild its daily rows from stored staging."""
     src = _src(spark, base_dir)
     wh = _warehouse(spark, "daily-refresh")
-    start, end = DEFAULT_PERIOD
     jobs.staging_period_load(src, wh, start, end)
     return jobs.daily_aggregate_refresh(wh, start, end)
 

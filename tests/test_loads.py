@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from originlens.operators import feed
 from originlens.operators.aggregate import daily_count
 from originlens.operators.extract import WHOLE_HISTORY, classified_extract, narrow_satellites
-from originlens.plans import jobs
+from originlens.plans import jobs, reports
 from originlens.sources.tables import load_sources
 from tests.conftest import assert_same_rows
 
@@ -95,3 +95,13 @@ def test_a_month_reads_only_its_id_range_of_both_satellites(loaded):
     assert near.occupations.count() < src.occupations.count() / 2
     assert near.scores.count() < src.scores.count() / 2
     assert_same_rows(classified_extract(near, month).collect(), classified_extract(src, month).collect())
+
+
+def test_reports_take_a_period(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    start, end = dt.date(2024, 2, 10), dt.date(2024, 3, 5)
+    inside = F.col("data_emissao").between(start, end)
+    for report in (reports.partner_period_filter, reports.star_extract_rows, reports.daily_proposal_count):
+        assert_same_rows(report(spark, base, start, end).collect(), report(spark, base).where(inside).collect())
+    loaded = reports.staging_period_load(spark, base, start, end)
+    assert_same_rows(loaded.collect(), reports.classified_extract_rows(spark, base, start, end).collect())
