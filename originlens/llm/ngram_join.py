@@ -28,6 +28,8 @@ from originlens.llm.hashing import Words, mixed, sequence_hashes
 
 # Shingles that come last in every document's order; any choice gives the same result.
 FREQUENT = 1 << 18
+# The documents that name one of these are counted in so many parts.
+PARTS = 32
 WINDOW = 1 << 22  # shingles that are counted at a time
 GROUP_BITS = 6
 # Larger sets need more groups to tell them apart.
@@ -51,26 +53,32 @@ def similar_documents(
     split at ASCII white space and A-Z count as a-z. A shorter text has one
     sequence, all its words. A null text or one without words has none and
     links with nothing. A row without an id is counted but never linked.
+
+    An id may repeat. Rows with a set that a smaller id has follow that id. Of
+    an id's other sets the one with the smallest digest is compared with other
+    documents, and its component goes for all of them.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = texts.mapInArrow(partial(_sizes, words=words), "id long, n long, digest binary, point binary")
     digest = F.when(F.expr("n > 0 and id is not null"), F.col("digest"))
-    sets = saved(with_group_minimum(sets, digest, "id", "first", "copies").drop("digest", "copies"))
+    sets = saved(with_group_minimum(sets, digest, "id", "first", "copies").drop("copies"))
     # Copies of a set follow their first document; only that one is compared.
-    firsts = sets.filter("n > 0 and id = first").select("id", "n", "point").dropDuplicates(["id"])
+    firsts = (
+        sets.filter("n > 0 and id = first")
+        .groupBy("id")
+        .agg(F.min(F.struct("digest", "n", "point")).alias("set"), F.sum("n").alias("shingles"))
+        .select("id", "set.*", "shingles")
+    )
 
     named = texts.filter("id is not null")
     keys = named.mapInArrow(
-        partial(_keys, words=words, percent=percent, frequent=_frequent(named, words)), "key long, holders long, id long, more array<long>"
+        partial(_keys, words=words, percent=percent, frequent=_frequent(named, words)),
+        "key long, part int, holders long, id long, more array<long>",
     )
-    by_key = Window.partitionBy("key")
-    ids = F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<long>")))
     # Similar documents share many keys; those of the same holders count once.
     shared = (
-        keys.withColumn("size", F.sum(1 + F.coalesce(F.size("more"), F.lit(0))).over(by_key))
-        .withColumn("holders", F.bit_xor("holders").over(by_key))
-        .filter("size > 1")
-        .select("holders", "size", F.explode(ids).alias("id"))
+        _with_holders(keys)
+        .select("holders", "size", F.explode(F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<long>")))).alias("id"))
         .distinct()
     )
     tasks = sets.count() // TASK_DOCS + 1
@@ -81,19 +89,46 @@ def similar_documents(
     def link(task: pa.Table) -> pa.Table:
         return _link(task, percent)
 
-    near = in_blocks(shared.join(firsts, "id"), ["holders"], "size", BLOCK, tasks)
+    near = in_blocks(shared.join(firsts.select("id", "n", "point"), "id"), ["holders"], "size", BLOCK, tasks)
     areas = connected_components(near.groupBy("task").applyInArrow(may_link, "a long, b long")).withColumnRenamed("component", "area")
-    sizes = areas.join(sets, "id").groupBy("area").agg(F.sum("n").alias("size"))
-    members = named.join(areas.join(sizes, "area").hint("shuffle_hash"), "id")
+    areas = areas.join(firsts.select("id", "digest", "shingles"), "id")
+    sizes = areas.groupBy("area").agg(F.sum("shingles").alias("size"))
+    members = named.join(areas.drop("shingles").join(sizes, "area").hint("shuffle_hash"), "id")
     points = members.mapInArrow(partial(_points, words=words), "id long, area long, size long, shingles binary")
     linked = connected_components(
         in_blocks(points, ["area"], "size", AREA_SHINGLES, tasks).groupBy("task").applyInArrow(link, "a long, b long")
     )
-    return sets.join(linked.withColumnRenamed("id", "_id"), sets["first"] == F.col("_id"), "left").select(
+    follows = (sets["first"] == F.col("_id")) & (sets["n"] > 0)
+    return sets.join(linked.withColumnRenamed("id", "_id"), follows, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
 
 
+def _with_holders(keys: DataFrame) -> DataFrame:
+    """``keys`` that several documents name, with their number as ``size`` and a hash of their ids as ``holders``.
+
+    Any number of documents may name a frequent shingle. Those are counted in
+    parts, whose sums, one row for each such shingle, go back to all tasks.
+    """
+    part = Window.partitionBy("key", "part")
+    sums = {
+        "size": F.sum(1 + F.coalesce(F.size("more"), F.lit(0))),
+        # Halves, so that a sum has room for all rows. Unlike differences, sums tell repeated rows apart.
+        "low": F.sum(F.col("holders").bitwiseAND(F.lit(0xFFFFFFFF))),
+        "high": F.sum(F.shiftrightunsigned("holders", 32)),
+    }
+    counted = keys.select("key", "part", "id", "more", *[total.over(part).alias(name) for name, total in sums.items()])
+    counted = saved(counted.filter("size > 1 or part >= 0"))
+    frequent = counted.filter("part >= 0")
+    totals = frequent.select("key", "part", *sums).distinct().groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
+    whole = frequent.drop(*sums).join(F.broadcast(totals), "key").filter("size > 1")
+    return counted.filter("part < 0").unionByName(whole).withColumn("holders", F.xxhash64("low", "high"))
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in slices(batches, "text"):
         found = Words(*text_bytes(batch.column("text")))
@@ -115,7 +150,7 @@ def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         columns = {
             "id": batch.column("id"),
             "n": pa.array([len(s) for s in sets], pa.int64()),
-            "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+            "digest": pa.array([_digest(s) for s in sets], pa.binary()),
             "point": pa.array([_point(s) for s in sets], pa.binary()),
         }
         yield pa.record_batch(list(columns.values()), list(columns))
@@ -125,11 +160,23 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """The shingles that most documents hold, rarer ones first; counted over all documents.
 
     A shingle counts where documents that are read one after another share it.
-    The list has a fixed length, so it may travel with the tasks.
+    The list has about ``FREQUENT`` entries at any size of the input, so it may
+    travel with the tasks. A table of how many shingles have about the same
+    count tells where it ends, and only what belongs to it leaves the tasks.
     """
     counts = texts.mapInArrow(partial(_shared, words=words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toPandas()
-    return rows["key"].to_numpy(np.int64)[::-1].view(np.uint64)
+    counts = saved(counts.withColumn("level", F.floor(F.log("n") * 64).cast("int")))
+    levels = counts.groupBy("level").count().orderBy(F.desc("level")).toPandas()
+    above = levels["count"].cumsum() - levels["count"]
+    levels = levels[above < FREQUENT]
+    if levels.empty:
+        return np.zeros(0, np.uint64)
+    # Of the last level as many as there is room for; keys are hashes, so any range of remainders does.
+    last, size = int(levels["level"].iloc[-1]), int(levels["count"].iloc[-1])
+    share = -(-1024 * (FREQUENT - int(above[levels.index[-1]])) // size)
+    listed = (F.col("level") > last) | ((F.col("level") == last) & (F.pmod("key", F.lit(1024)) < share))
+    rows = counts.filter(listed).select("key", "n").toPandas()
+    return rows.sort_values(["n", "key"])["key"].to_numpy(np.int64).view(np.uint64)
 
 
 def _shared(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -153,7 +200,8 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
 
     Similar sets share at least ``percent`` hundredths of each, so they meet
     among the first ones left when one less than that many are taken away.
-    Documents of one slice that name the same shingle share a row.
+    Documents of one slice that name the same shingle share a row. ``part`` is
+    negative for rare shingles and deals the rows of a frequent one.
     """
     order = np.argsort(frequent)
     known = frequent[order]
@@ -171,6 +219,9 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
         owners = np.repeat(ids, [len(c) for c in chosen])
         by = np.lexsort((owners, keys))
         keys, owners = keys[by], owners[by]
+        if len(keys):
+            new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))
+            keys, owners = keys[new], owners[new]
         opens = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
         counts = np.diff(np.append(opens, len(keys)))
         later = np.ones(len(keys), bool)
@@ -178,8 +229,13 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
         bounds = np.concatenate(([0], np.cumsum(counts - 1))).astype(np.int32)
         more = pa.ListArray.from_arrays(pa.array(bounds), pa.array(owners[later]), mask=pa.array(counts == 1))
         holders = np.bitwise_xor.reduceat(mixed(owners.view(np.uint64)), opens) if len(keys) else np.zeros(0, np.uint64)
+        part = np.full(len(opens), -1, np.int32)
+        if len(known):
+            often = known[np.minimum(np.searchsorted(known, keys[opens]), len(known) - 1)] == keys[opens]
+            part[often] = holders[often] % np.uint64(PARTS)
         columns = {
             "key": pa.array(keys[opens].view(np.int64)),
+            "part": pa.array(part),
             "holders": pa.array(holders.view(np.int64)),
             "id": pa.array(owners[opens]),
             "more": more,
@@ -188,9 +244,12 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
 
 
 def _points(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The sets that stand for their ids."""
     for batch, sets in _sets(batches, words):
+        packed = [s.tobytes() if _digest(s) == digest else None for s, digest in zip(sets, batch.column("digest").to_pylist())]
         kept = [batch.column(c) for c in ("id", "area", "size")]
-        yield pa.record_batch([*kept, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "area", "size", "shingles"])
+        rows = pa.record_batch([*kept, pa.array(packed, pa.binary())], ["id", "area", "size", "shingles"])
+        yield rows.filter(rows.column("shingles").is_valid())
 
 
 class CountTree:
