@@ -7,6 +7,7 @@ precision; linked vectors form components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from originlens.llm.components import connected_components, in_blocks, saved, with_group_minimum
 
-# A pair with cosine 0.95 shares a hash of 16 planes in one of 24 tables with a
-# probability of 0.992, one with 0.98 almost surely.
-BITS, TABLES = 16, 24
+# Probability with which a pair at the wanted cosine shares a hash in one of the tables.
+RECALL = 0.992
+# Hashes have at least so many planes, and more where a bucket of unlike vectors would hold more rows than this.
+LEAST_BITS, MOST_BITS, BUCKET = 16, 30, 16
 # Vectors of one hash that are compared in one step; more are compared block by block.
 BLOCK = 1024
 # Rows of small buckets that one task takes together.
@@ -31,8 +33,7 @@ def linked_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     cosine: float = 0.95,
-    bits: int = BITS,
-    tables: int = TABLES,
+    recall: float = RECALL,
 ) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -40,6 +41,11 @@ def linked_vectors(
     null, zero or holds null or non-finite components links with nothing, and
     neither do vectors of different lengths. Equal vectors are compared with
     others once. A component is named by its smallest id, which is kept.
+
+    A pair at exactly ``cosine`` is found with probability ``recall``, a closer
+    one more surely. An id may repeat. Rows with a vector that a smaller id has
+    follow that id. Of an id's other vectors one, the first in the order of
+    their bytes, is compared with others and speaks for all of them.
     """
     numbers = F.transform(vector_col, lambda x: x.cast("double"))
     usable = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(
@@ -49,14 +55,23 @@ def linked_vectors(
     rows = rows.mapInArrow(_packed, "id long, vector binary")
     rows = saved(with_group_minimum(rows, F.col("vector"), "id", "first", "copies"))
 
-    firsts = rows.filter("id = first and vector is not null").select("id", "copies", "vector").dropDuplicates(["id"])
-    hashed = firsts.mapInArrow(
-        partial(_hashed, bits=bits, tables=tables), "id long, copies long, vector binary, hashes array<int>"
+    firsts = (
+        rows.filter("id = first and vector is not null")
+        .groupBy("id")
+        .agg(F.min(F.struct("vector", "copies")).alias("least"))
+        .select("id", "least.copies", "least.vector")
     )
-    hashed = hashed.select("*", F.posexplode("hashes").alias("table", "hash"))
-    buckets = hashed.groupBy("table", "hash").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    tasks = max(1, firsts.count() * tables // TASK_ROWS)
-    compared = in_blocks(hashed.join(buckets, ["table", "hash"]), ["table", "hash"], "size", BLOCK, tasks)
+    count = rows.filter("id = first and vector is not null").count()
+    bits, tables = hash_sizes(count, cosine, recall)
+    hashes = partial(_hashed, bits=bits, tables=tables)
+    hashed = saved(firsts.mapInArrow(hashes, "id long, copies long, vector binary, hashes array<int>"))
+    # Ids alone are sorted into buckets; a vector goes once to each task that compares it.
+    places = hashed.select("id", F.posexplode("hashes").alias("table", "hash"))
+    buckets = places.groupBy("table", "hash").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    tasks = max(1, count * tables // TASK_ROWS)
+    dealt = in_blocks(places.join(buckets, ["table", "hash"]), ["table", "hash"], "size", BLOCK, tasks)
+    dealt = dealt.groupBy("id", "task").agg(F.collect_list(F.struct("table", "hash", "pair", "across", "block")).alias("places"))
+    compared = dealt.join(hashed, "id")
 
     def compare(task: pa.Table) -> pa.Table:
         return _links(task, cosine)
@@ -65,7 +80,8 @@ def linked_vectors(
     counts = links.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "_id")
     components = connected_components(links.select(F.col("id").alias("a"), F.col("near").alias("b")))
     found = counts.join(components, counts["_id"] == components["id"], "left").select("_id", "links", "component")
-    return rows.join(found, rows["first"] == found["_id"], "left").select(
+    follows = (rows["first"] == found["_id"]) & rows["vector"].isNotNull()
+    return rows.join(found, follows, "left").select(
         F.col("id").alias(id_col),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"),
@@ -73,6 +89,17 @@ def linked_vectors(
     )
 
 
+def hash_sizes(rows: int, cosine: float, recall: float) -> tuple[int, int]:
+    """Planes of a hash and number of tables for so many vectors.
+
+    Planes grow with the logarithm of the rows, so buckets of unlike vectors
+    stay small. Tables make up for what more planes would miss.
+    """
+    bits = min(MOST_BITS, max(LEAST_BITS, math.ceil(math.log2(max(rows, 1) / BUCKET))))
+    shared = (1 - math.acos(min(cosine, 1.0)) / math.pi) ** bits
+    return bits, math.ceil(math.log(1 - recall) / math.log1p(-shared)) if shared < 1 else 1
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as bytes, in single precision where that loses nothing."""
     for batch in batches:
@@ -123,10 +150,12 @@ def _links(task: pa.Table, cosine: float) -> pa.Table:
 
     A pair counts only in the first table where both share a hash.
     """
-    task = task.sort_by([(c, "ascending") for c in ("table", "hash", "pair", "id")])
-    table, hash_, pair, across, block, ids, copies = (
-        task[c].to_numpy() for c in ("table", "hash", "pair", "across", "block", "id", "copies")
-    )
+    places = task["places"].combine_chunks()
+    row = np.repeat(np.arange(len(task)), places.value_lengths().to_numpy())
+    table, hash_, pair, across, block = (c.to_numpy(zero_copy_only=False) for c in places.flatten().flatten())
+    order = np.lexsort((task["id"].to_numpy()[row], pair, hash_, table))
+    row, table, hash_, pair, across, block = (c[order] for c in (row, table, hash_, pair, across, block))
+    ids, copies = task["id"].to_numpy(), task["copies"].to_numpy()
     vectors = task["vector"].to_pylist()
     hashes = task["hashes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     lengths = np.array([_length(v) for v in vectors])
@@ -134,14 +163,15 @@ def _links(task: pa.Table, cosine: float) -> pa.Table:
         np.concatenate(([True], (table[1:] != table[:-1]) | (hash_[1:] != hash_[:-1]) | (pair[1:] != pair[:-1])))
     )
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for a, b in zip(opens, [*opens[1:], len(ids)]):
-        for length in np.unique(lengths[a:b]):
-            at = a + np.flatnonzero(lengths[a:b] == length)
+    for a, b in zip(opens, [*opens[1:], len(row)]):
+        for length in np.unique(lengths[row[a:b]]):
+            place = a + np.flatnonzero(lengths[row[a:b]] == length)
+            at = row[place]
             unit = _directions([vectors[i] for i in at])
             near = unit @ unit.T >= cosine
             np.fill_diagonal(near, False)
             if across[a]:
-                near &= block[at][:, None] != block[at]
+                near &= block[place][:, None] != block[place]
             i, j = np.nonzero(near)
             if not len(i):
                 continue

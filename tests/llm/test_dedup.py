@@ -89,6 +89,32 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in found} == {(i, len(s), least[i]) for i, s in sets.items()}
 
 
+def test_frequent_shingles_have_a_bounded_list_and_change_no_result(spark, monkeypatch):
+    rows = [(i, text) for i, text, *_ in made_docs()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {tuple(r) for r in ngram_join.similar_documents(docs).collect()}
+    texts = docs.select(docs.doc_id.alias("id"), "text")
+    assert len(ngram_join._frequent(texts, 5)) > 300
+    for limit in (1, 100):
+        monkeypatch.setattr(ngram_join, "FREQUENT", limit)
+        assert len(ngram_join._frequent(texts, 5)) <= 2 * limit + 20
+        assert {tuple(r) for r in ngram_join.similar_documents(docs).collect()} == expected
+
+
+def test_repeated_documents_form_no_common_group(spark):
+    # Made-up rows: each text is delivered twice, far apart, and is like no other.
+    keys = [(7 * i, -1, int(i + 1) << 30, i, None) for i in range(50)] * 2
+    found = ngram_join._with_holders(spark.createDataFrame(keys, "key long, part int, holders long, id long, more array<long>"))
+    assert found.select("holders").distinct().count() == 50
+
+
+def test_an_id_with_several_texts_is_judged_by_one_of_them(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = [(1, one), (5, one), (5, two), (5, two), (9, two + " end"), (9, None)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 36, 1), (5, 36, 1), (5, 36, 5), (5, 36, 5), (9, 0, 9), (9, 37, 5)]
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_linked_vectors_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
@@ -109,6 +135,23 @@ def test_linked_vectors_match_all_pairs(spark, monkeypatch, block):
     assert sum(r[0] for r in found.values()) >= 0.98 * sum(links.values())
 
 
+def test_hashes_grow_with_the_table_and_keep_their_recall():
+    for rows in (0, 1, 10**5, 10**7, 10**9, 10**12):
+        bits, tables = vector_dedup.hash_sizes(rows, 0.95, 0.99)
+        same_side = 1 - np.arccos(0.95) / np.pi
+        assert 1 - (1 - same_side**bits) ** tables >= 0.99
+        assert rows <= 2**bits * vector_dedup.BUCKET or bits == vector_dedup.MOST_BITS
+    assert vector_dedup.hash_sizes(100, 1.0, 0.99)[1] == 1
+
+
+def test_an_id_with_several_vectors_is_judged_by_one_of_them(spark):
+    one, two = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, one), (5, one), (5, two), (5, two), (9, [0.0, 1.0, 0.01]), (9, None)]
+    found = vector_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    components = sorted((r.vec_id, r.component_id) for r in found)
+    assert components == [(1, 1), (5, 1), (5, 5), (5, 5), (9, 5), (9, 9)]
+
+
 def test_components_of_a_long_chain_and_of_no_links(spark):
     chain = [(i + 1, i) for i in range(60)] + [(100, 101), (7, 7)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
