@@ -28,8 +28,8 @@ from originlens.llm.hashing import Words, mixed, sequence_hashes
 
 # Shingles that come last in every document's order; any choice gives the same result.
 FREQUENT = 1 << 18
-# The documents that name one of these are counted in so many parts.
-PARTS = 32
+# The documents that name a shingle of at least so many are counted in parts.
+HEAVY, PARTS = 10_000, 32
 WINDOW = 1 << 22  # shingles that are counted at a time
 GROUP_BITS = 6
 # Larger sets need more groups to tell them apart.
@@ -71,16 +71,9 @@ def similar_documents(
     )
 
     named = texts.filter("id is not null")
-    keys = named.mapInArrow(
-        partial(_keys, words=words, percent=percent, frequent=_frequent(named, words)),
-        "key long, part int, holders long, id long, more array<long>",
-    )
-    # Similar documents share many keys; those of the same holders count once.
-    shared = (
-        _with_holders(keys)
-        .select("holders", "size", F.explode(F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<long>")))).alias("id"))
-        .distinct()
-    )
+    frequent, counts = _frequent(named, words)
+    first_keys = partial(_keys, words=words, percent=percent, frequent=frequent, heavy=np.sort(frequent[counts >= HEAVY]))
+    shared = _neighbours(named.mapInArrow(first_keys, "key long, part int, holders long, id long, more array<long>"))
     tasks = sets.count() // TASK_DOCS + 1
 
     def may_link(task: pa.Table) -> pa.Table:
@@ -104,11 +97,12 @@ def similar_documents(
     )
 
 
-def _with_holders(keys: DataFrame) -> DataFrame:
-    """``keys`` that several documents name, with their number as ``size`` and a hash of their ids as ``holders``.
+def _neighbours(keys: DataFrame) -> DataFrame:
+    """Groups of documents that name the same key: ``id``, the group's ``size`` and ``holders``, a hash of its ids.
 
-    Any number of documents may name a frequent shingle. Those are counted in
-    parts, whose sums, one row for each such shingle, go back to all tasks.
+    Similar documents share many keys; those of the same holders count once.
+    Any number of documents may name a heavy key. Those are counted in parts,
+    whose sums, one row for each such key, go back to all tasks.
     """
     part = Window.partitionBy("key", "part")
     sums = {
@@ -117,12 +111,17 @@ def _with_holders(keys: DataFrame) -> DataFrame:
         "low": F.sum(F.col("holders").bitwiseAND(F.lit(0xFFFFFFFF))),
         "high": F.sum(F.shiftrightunsigned("holders", 32)),
     }
-    counted = keys.select("key", "part", "id", "more", *[total.over(part).alias(name) for name, total in sums.items()])
-    counted = saved(counted.filter("size > 1 or part >= 0"))
-    frequent = counted.filter("part >= 0")
-    totals = frequent.select("key", "part", *sums).distinct().groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
-    whole = frequent.drop(*sums).join(F.broadcast(totals), "key").filter("size > 1")
-    return counted.filter("part < 0").unionByName(whole).withColumn("holders", F.xxhash64("low", "high"))
+    ids = F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<long>")))
+    counted = keys.select("key", "part", ids.alias("ids"), *[total.over(part).alias(name) for name, total in sums.items()])
+    counted = counted.filter("size > 1 or part >= 0").select(
+        F.expr("if(part >= 0, key, null)").alias("key"), "part", *sums, F.explode("ids").alias("id")
+    )
+    counted = saved(counted.distinct())
+    heavy = counted.filter("part >= 0")
+    totals = heavy.select("key", "part", *sums).distinct().groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
+    whole = heavy.select("key", "id").join(F.broadcast(totals), "key").filter("size > 1")
+    group = [F.xxhash64("low", "high").alias("holders"), "size", "id"]
+    return counted.filter("part < 0").select(group).union(whole.select(group).distinct())
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -156,8 +155,8 @@ def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         yield pa.record_batch(list(columns.values()), list(columns))
 
 
-def _frequent(texts: DataFrame, words: int) -> np.ndarray:
-    """The shingles that most documents hold, rarer ones first; counted over all documents.
+def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most documents hold, rarer ones first, and their counts over all documents.
 
     A shingle counts where documents that are read one after another share it.
     The list has about ``FREQUENT`` entries at any size of the input, so it may
@@ -170,13 +169,13 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     above = levels["count"].cumsum() - levels["count"]
     levels = levels[above < FREQUENT]
     if levels.empty:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     # Of the last level as many as there is room for; keys are hashes, so any range of remainders does.
     last, size = int(levels["level"].iloc[-1]), int(levels["count"].iloc[-1])
     share = -(-1024 * (FREQUENT - int(above[levels.index[-1]])) // size)
     listed = (F.col("level") > last) | ((F.col("level") == last) & (F.pmod("key", F.lit(1024)) < share))
-    rows = counts.filter(listed).select("key", "n").toPandas()
-    return rows.sort_values(["n", "key"])["key"].to_numpy(np.int64).view(np.uint64)
+    rows = counts.filter(listed).select("key", "n").toPandas().sort_values(["n", "key"])
+    return rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
 
 
 def _shared(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -195,13 +194,15 @@ def _shared(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
     yield counted()
 
 
-def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _keys(
+    batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray, heavy: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Each document's first shingles in an order common to all: rare ones by hash, then frequent ones.
 
     Similar sets share at least ``percent`` hundredths of each, so they meet
     among the first ones left when one less than that many are taken away.
     Documents of one slice that name the same shingle share a row. ``part`` is
-    negative for rare shingles and deals the rows of a frequent one.
+    negative but for ``heavy`` shingles, whose rows it deals.
     """
     order = np.argsort(frequent)
     known = frequent[order]
@@ -230,9 +231,8 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent:
         more = pa.ListArray.from_arrays(pa.array(bounds), pa.array(owners[later]), mask=pa.array(counts == 1))
         holders = np.bitwise_xor.reduceat(mixed(owners.view(np.uint64)), opens) if len(keys) else np.zeros(0, np.uint64)
         part = np.full(len(opens), -1, np.int32)
-        if len(known):
-            often = known[np.minimum(np.searchsorted(known, keys[opens]), len(known) - 1)] == keys[opens]
-            part[often] = holders[often] % np.uint64(PARTS)
+        dealt = np.isin(keys[opens], heavy)
+        part[dealt] = holders[dealt] % np.uint64(PARTS)
         columns = {
             "key": pa.array(keys[opens].view(np.int64)),
             "part": pa.array(part),

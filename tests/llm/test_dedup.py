@@ -94,17 +94,18 @@ def test_frequent_shingles_have_a_bounded_list_and_change_no_result(spark, monke
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = {tuple(r) for r in ngram_join.similar_documents(docs).collect()}
     texts = docs.select(docs.doc_id.alias("id"), "text")
-    assert len(ngram_join._frequent(texts, 5)) > 300
-    for limit in (1, 100):
+    assert len(ngram_join._frequent(texts, 5)[0]) > 300
+    for limit, heavy in ((1, 10_000), (100, 2)):
+        monkeypatch.setattr(ngram_join, "HEAVY", heavy)
         monkeypatch.setattr(ngram_join, "FREQUENT", limit)
-        assert len(ngram_join._frequent(texts, 5)) <= 2 * limit + 20
+        assert len(ngram_join._frequent(texts, 5)[0]) <= 2 * limit + 20
         assert {tuple(r) for r in ngram_join.similar_documents(docs).collect()} == expected
 
 
 def test_repeated_documents_form_no_common_group(spark):
     # Made-up rows: each text is delivered twice, far apart, and is like no other.
     keys = [(7 * i, -1, int(i + 1) << 30, i, None) for i in range(50)] * 2
-    found = ngram_join._with_holders(spark.createDataFrame(keys, "key long, part int, holders long, id long, more array<long>"))
+    found = ngram_join._neighbours(spark.createDataFrame(keys, "key long, part int, holders long, id long, more array<long>"))
     assert found.select("holders").distinct().count() == 50
 
 
