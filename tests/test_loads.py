@@ -105,3 +105,25 @@ def test_reports_take_a_period(spark, data_root):
         assert_same_rows(report(spark, base, start, end).collect(), report(spark, base).where(inside).collect())
     loaded = reports.staging_period_load(spark, base, start, end)
     assert_same_rows(loaded.collect(), reports.classified_extract_rows(spark, base, start, end).collect())
+
+
+def test_backfill_takes_all_months_from_one_extract(spark, loaded, tmp_path, monkeypatch):
+    src, _ = loaded
+    made = []
+    monkeypatch.setattr(jobs, "classified_extract", lambda *args: made.append(args) or classified_extract(*args))
+    wh = jobs.open_warehouse(spark, str(tmp_path / "wh"))
+    span = (dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    jobs.history_backfill(src, wh, *span)
+    assert len(made) == 1
+    assert_same_rows(wh.staging.read().collect(), classified_extract(src, [span]).collect())
+    assert wh.ledger.read().where("codigo_saida = 0").count() == wh.audit.read().count() == 2
+    assert not list((tmp_path / "wh" / "_extract").iterdir())
+
+
+def test_a_failed_extract_fails_every_month_of_the_backfill(spark, loaded, tmp_path, monkeypatch):
+    src, _ = loaded
+    monkeypatch.setattr(jobs, "classified_extract", lambda *args: src.proposals.select(F.raise_error(F.lit("lost")).alias("data_emissao")))
+    wh = jobs.open_warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(Exception, match="lost"):
+        jobs.history_backfill(src, wh, dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    assert [r.codigo_saida for r in wh.ledger.read().collect()] == [1, 1]
