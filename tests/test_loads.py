@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,19 @@ def test_a_month_reads_only_its_id_range_of_both_satellites(loaded):
     assert_same_rows(classified_extract(near, month).collect(), classified_extract(src, month).collect())
 
 
+def test_a_month_whose_ids_are_spread_leaves_most_satellite_rows(spark, loaded):
+    src, _ = loaded
+    month = F.expr("add_months(date'2023-01-01', cast(id % 24 as int))")
+    ids = spark.range(24000)
+    proposals = ids.select(F.col("id").alias("proposta_id"), F.lit("PARCEIRO_CARTAO").alias("id_agente_originador"), month.alias("data_emissao"))
+    satellite = ids.union(ids).select(F.col("id").alias("proposta_id"))
+    spread = replace(src, proposals=proposals, occupations=satellite, scores=satellite)
+    near = narrow_satellites(spread, [(dt.date(2023, 3, 1), dt.date(2023, 3, 31))])
+    for rows in (near.occupations, near.scores):
+        assert rows.count() < 2 * 24000 / 8
+        assert rows.where("proposta_id % 24 = 2").count() == 2 * 1000
+
+
 def test_reports_take_a_period(spark, data_root):
     base = f"{data_root}/sf0.001"
     start, end = dt.date(2024, 2, 10), dt.date(2024, 3, 5)
