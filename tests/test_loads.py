@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from originlens.operators import feed
 from originlens.operators.aggregate import daily_count
-from originlens.operators.extract import WHOLE_HISTORY, classified_extract, narrow_satellites
+from originlens.operators.extract import WHOLE_HISTORY, classified_extract, enrich, joined_row_counts, narrow_satellites
 from originlens.plans import jobs, reports
 from originlens.sources.tables import load_sources
 from tests.conftest import assert_same_rows
@@ -111,6 +111,14 @@ def test_a_month_whose_ids_are_spread_leaves_most_satellite_rows(spark, loaded):
         assert rows.where("proposta_id % 24 = 2").count() == 2 * 1000
 
 
+def test_joined_rows_are_counted_with_one_join(spark, loaded, capsys):
+    src, _ = loaded
+    counts = joined_row_counts(src, F.col("data_emissao"))
+    counts.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    assert_same_rows(counts.collect(), enrich(src).groupBy("data_emissao").count().collect())
+
+
 def test_reports_take_a_period(spark, data_root):
     base = f"{data_root}/sf0.001"
     start, end = dt.date(2024, 2, 10), dt.date(2024, 3, 5)
