@@ -18,6 +18,7 @@ from originlens.functions.classify import INCOME_BANDS, LOWEST_BAND, MINIMUM_WAG
 from originlens.functions.periods import Period, month_start
 from originlens.operators.metrics import (
     EXPOSURE_TYPE,
+    WEIGHT,
     eligible,
     exposure_sum,
     is_,
@@ -184,17 +185,26 @@ def population_stability(daily: DataFrame, reference: Period = REFERENCE_YEAR) -
     )
 
 
-def restated_months(published: DataFrame, current: DataFrame, months: DataFrame) -> DataFrame:
-    """Volume, approvals and exposure per month in two states of the daily table; ``months`` lists every ``mes``."""
+def restated_months(daily: DataFrame, months: DataFrame) -> DataFrame:
+    """Volume, approvals and exposure per month in two states of the daily table; ``months`` lists every ``mes``.
 
-    def totals(daily: DataFrame, proposals: str, approved: str, exposure: str) -> DataFrame:
-        return with_outcome(daily).groupBy(month_start("data_emissao").alias("mes")).agg(
-            wsum().alias(proposals), wsum(is_("APPROVED")).alias(approved), exposure_sum().alias(exposure)
-        )
-
-    before = totals(published, "propostas_publicadas", "aprovadas_publicadas", "exposicao_publicada")
-    now = totals(current, "propostas_atuais", "aprovadas_atuais", "exposicao_atual")
-    out = months.select("mes").join(before, "mes", "left").join(now, "mes", "left")
+    ``daily`` has the number of rows that each key had when published (``publicada``) and has now (``atual``).
+    """
+    old = F.col("_published")
+    states = F.array(
+        F.struct(F.lit(True).alias("_published"), F.col("publicada").alias(WEIGHT)),
+        F.struct(F.lit(False).alias("_published"), F.col("atual").alias(WEIGHT)),
+    )
+    rows = with_outcome(daily.select("data_emissao", "status_codigo", "limite_credito_aprovado", F.inline(states)))
+    totals = rows.groupBy(month_start("data_emissao").alias("mes")).agg(
+        wsum(old).alias("propostas_publicadas"),
+        wsum(~old).alias("propostas_atuais"),
+        wsum(is_("APPROVED") & old).alias("aprovadas_publicadas"),
+        wsum(is_("APPROVED") & ~old).alias("aprovadas_atuais"),
+        exposure_sum(old).alias("exposicao_publicada"),
+        exposure_sum(~old).alias("exposicao_atual"),
+    )
+    out = months.select("mes").join(totals, "mes", "left")
     counts = ("propostas_publicadas", "propostas_atuais", "aprovadas_publicadas", "aprovadas_atuais")
     sums = ("exposicao_publicada", "exposicao_atual")
     return out.select(

@@ -152,6 +152,13 @@ def test_published_proposals_are_those_of_each_months_last_reload(landed):
     assert got == [(1, D(2024, 1, 5), 2), (1, D(2024, 2, 5), 3), (2, D(2024, 1, 5), 1)]
 
 
+def test_current_states_are_marked_with_the_published_ones(landed):
+    states = feed.published_and_current(*landed)
+    names = list(feed.PROPOSAL_NAMES)
+    current, expected = states.where("atual").select(names), feed.upsert_proposals(*landed).select(names)
+    assert sorted(map(str, current.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_landing_delay_does_not_depend_on_the_session_time_zone(spark):
     # The clocks of New York go forward on 2024-03-10 at 02:00.
     versions = _versions(spark, [(1, 1, D(2024, 3, 1), 1, T(2024, 3, 10, 1), T(2024, 3, 10, 4))])
