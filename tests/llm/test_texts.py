@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -184,6 +185,18 @@ def test_toxicity_is_learned_and_filters(spark):
     assert alike.count() == 1
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up texts. Each has a word of its own, which only that text can teach.
+    texts, toxic = labelled_texts(600)
+    docs = docs_of(spark, [f"{text} own{i}own" for i, text in enumerate(texts)])
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, shard=200)
+    own, _ = toxicity.word_rows(*toxicity.text_bytes(pa.array([f"own{i}own" for i in range(600)])))
+    assert (model.embeddings[own[own[:, 0] > 0, 0], 0] != 0).all()
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert np.mean([(scores[i] >= 0.3) == bool(t) for i, t in enumerate(toxic)]) >= 0.95
+
+
 def test_quality_grades_are_ordered(spark):
     texts, _ = labelled_texts(300)
     grades = np.arange(300) % 4
