@@ -197,6 +197,15 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     assert np.mean([(scores[i] >= 0.3) == bool(t) for i, t in enumerate(toxic)]) >= 0.95
 
 
+def test_toxicity_is_the_same_however_labels_reach_the_texts(spark, monkeypatch):
+    texts, toxic = labelled_texts(100)
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    sent = toxicity.fit_toxicity(docs_of(spark, texts), labels)
+    monkeypatch.setattr(toxicity, "SENT_LABELS", 0)
+    shuffled = toxicity.fit_toxicity(docs_of(spark, texts), labels)
+    assert np.allclose(sent.embeddings, shuffled.embeddings) and sent.thresholds == shuffled.thresholds
+
+
 def test_quality_grades_are_ordered(spark):
     texts, _ = labelled_texts(300)
     grades = np.arange(300) % 4
