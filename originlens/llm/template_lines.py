@@ -68,6 +68,11 @@ def _leaves() -> Column:
     return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
 
 
+def _sendable(table: DataFrame) -> bool:
+    """Whether a saved table is small enough to be sent to all tasks."""
+    return table.limit(SENT_ROWS + 1).count() <= SENT_ROWS
+
+
 def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str, shares: int = SPREAD) -> DataFrame:
     """``rows`` with what ``table`` says about their ``key``.
 
@@ -75,7 +80,7 @@ def _joined(rows: DataFrame, table: DataFrame, key: str, spread: str, shares: in
     that several tasks can share the rows of one key, dealt by another column.
     """
     table = saved(table)
-    if table.limit(SENT_ROWS + 1).count() <= SENT_ROWS:
+    if _sendable(table):
         return rows.join(F.broadcast(table), key)
     table = table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     rows = rows.withColumn("share", F.pmod(F.xxhash64(spread), F.lit(shares)).cast("int"))
@@ -169,11 +174,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     copies = _held(marked, "copy").filter(F.col("docs") >= min(COPY_DOCS, min_docs)).select("copy", F.col("first").alias("keep"))
     rules = exact.join(gone.select("template"), "template", "left_anti").union(gone)
     dropped = _dropped(marked, "template", rules).union(_dropped(marked, "copy", copies))
-    dropped = dropped.groupBy("row").agg(F.collect_set("line").alias("dropped"))
+    dropped = saved(dropped.groupBy("row").agg(F.collect_set("line").alias("dropped")))
+    # Whole texts are only shuffled when the places of dropped lines are too many to be sent.
+    dropped = F.broadcast(dropped) if _sendable(dropped) else dropped.hint("shuffle_hash")
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.array_except(places, F.coalesce("dropped", F.array().cast("array<int>")))
     return (
-        texts.join(dropped.hint("shuffle_hash"), "row", "left")
+        texts.join(dropped, "row", "left")
         .withColumn("lines", lines)
         .withColumn("kept", kept)
         .select(

@@ -9,6 +9,7 @@ import random
 import re
 from collections import defaultdict
 
+from originlens.llm import template_lines
 from originlens.llm.template_lines import EQUAL, drop_recurring_lines
 
 WORDS = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "en", "ir", "ost", "um")]
@@ -89,3 +90,14 @@ def test_repeated_ids_with_different_texts(spark):
     texts = sorted((r["doc_id"] or -1, r["text"]) for r in drop_recurring_lines(df).collect())
     want = [(-1, rows[0][1]), *[(i, rows[i][1].split("\n")[1]) for i in range(1, 6)], (-1, shared)]
     assert texts == sorted([*want, (3, "first\nsecond"), (3, "first\nsecond")])
+
+
+def test_few_dropped_lines_are_sent_and_many_shuffled(spark, monkeypatch):
+    texts = [f"this line stands in every one of the documents here\nown words of {WORDS[i]}" for i in range(6)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sent = drop_recurring_lines(df)
+    assert "ShuffledHashJoin" not in sent._jdf.queryExecution().toString()
+    monkeypatch.setattr(template_lines, "SENT_ROWS", 0)
+    shuffled = drop_recurring_lines(df)
+    assert "ShuffledHashJoin" in shuffled._jdf.queryExecution().toString()
+    assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect()))
