@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from originlens.operators.aggregate import daily_count
-from originlens.operators.extract import classified_extract
+from originlens.operators.extract import classified_extract, keep_likely_ids
 from originlens.operators.feed import dedup_versions, upsert_proposals
 from originlens.sources.schemas import DAILY_KEYS
 from originlens.sources.tables import load_sources
@@ -68,3 +68,10 @@ def test_the_stored_daily_table_is_current(corrected):
     want = _table_after(src, dt.date(2100, 1, 1))
     assert _counts(whole.daily.read()) == want
     assert _counts(split.daily.read()) == want
+
+
+def test_rows_are_found_by_several_columns_with_nulls(spark):
+    rows = spark.createDataFrame([(i, None if i % 2 else f"t{i}") for i in range(1000)], "a long, b string")
+    wanted = rows.where("a < 10")
+    likely = {r["a"] for r in keep_likely_ids(rows, wanted, 10, ("a", "b")).collect()}
+    assert set(range(10)) <= likely and len(likely) < 300
