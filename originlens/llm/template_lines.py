@@ -65,7 +65,9 @@ def _mark(leaf: int, part: int) -> Column:
 def _leaves() -> Column:
     """Hashes of the leaves that a line with ``marks`` leads to."""
     tokens = [[_mark(k, p) for p in parts] for k, parts in enumerate(LEAVES)]
-    return F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
+    hashes = F.array(*[F.xxhash64(F.lit(k), F.size("marks"), *some) for k, some in enumerate(tokens)])
+    # Transformed as they are: Spark then cuts their code into methods short enough for the JVM to compile.
+    return F.transform(hashes, lambda leaf: leaf)
 
 
 def _sendable(table: DataFrame) -> bool:

@@ -9,6 +9,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from originlens.llm import template_lines
 from originlens.llm.template_lines import EQUAL, drop_recurring_lines
 
@@ -101,3 +103,12 @@ def test_few_dropped_lines_are_sent_and_many_shuffled(spark, monkeypatch):
     shuffled = drop_recurring_lines(df)
     assert "ShuffledHashJoin" in shuffled._jdf.queryExecution().toString()
     assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_the_code_of_leaves_is_short_enough_to_be_compiled(spark):
+    lines = spark.range(4).select(F.array(F.col("id").cast("tinyint"), F.lit(1).cast("tinyint")).alias("marks"))
+    plan = lines.select(F.explode(template_lines._leaves()))._jdf.queryExecution().executedPlan()
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$")
+    code = getattr(debug, "MODULE$").codegenString(plan)
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall("maxMethodCodeSize:([0-9]+)", code)), default=0) < 8000
