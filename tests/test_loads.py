@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 import pytest
@@ -119,6 +120,21 @@ def test_joined_rows_are_counted_with_one_join(spark, loaded, capsys):
     assert_same_rows(counts.collect(), enrich(src).groupBy("data_emissao").count().collect())
 
 
+def test_joined_rows_sort_only_the_counts_above_one(spark, data_root, capsys):
+    src = load_sources(spark, f"{data_root}/odd")
+    day = dt.date(2024, 1, 1)
+    proposals = spark.createDataFrame(
+        [(i, "PARCEIRO_CARTAO", day) for i in (1, 2, 3, 3, 4, None)], "proposta_id bigint, id_agente_originador string, data_emissao date"
+    )
+    occupations = spark.createDataFrame([(i,) for i in (1, 3, 3, 4, 4, None, None)], "proposta_id bigint")
+    scores = spark.createDataFrame([(i,) for i in (1, 3, 3, 3, 9, 9)], "proposta_id bigint")
+    counts = joined_row_counts(replace(src, proposals=proposals, occupations=occupations, scores=scores), F.col("data_emissao"))
+    # Ids 1, 2 and NULL give one row each, 4 gives two, and 3 gives six for each of its two proposals.
+    assert [tuple(r) for r in counts.collect()] == [(day, 1 + 1 + 1 + 2 + 6 + 6)]
+    counts.explain()
+    assert re.search(r"Filter .* > 1\)$", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_reports_take_a_period(spark, data_root):
     base = f"{data_root}/sf0.001"
     start, end = dt.date(2024, 2, 10), dt.date(2024, 3, 5)
